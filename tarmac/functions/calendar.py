@@ -77,14 +77,22 @@ def holiday_distance(date) -> Column:
     """
     d = _col(date)
     gaps = [F.abs(F.datediff(d, h)) for h in holidays_of_year(F.year(d))]
-    return F.when(d.isNotNull(), F.least(*gaps).cast("double"))
+    # array_min keeps the generated code small; a ten-way least() over these
+    # expressions compiles to far slower code.
+    return F.array_min(F.array(*gaps)).cast("double")
 
 
 def safe_date(year, month, day) -> Column:
-    """Date of the parts, NULL when the date does not exist (31 February)."""
-    return F.try_make_timestamp_ntz(
-        _col(year), _col(month), _col(day), F.lit(0), F.lit(0), F.lit(0)
-    ).cast("date")
+    """Date of the parts, NULL when the date does not exist (31 February).
+
+    Built from ``make_date`` of the month's first day behind a range guard, so
+    it is a cheap generated expression and never raises; an overflowing day
+    (30 February becomes 2 March) is rejected by checking the month.
+    """
+    y, m, d = _col(year), _col(month), _col(day)
+    in_range = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
+    candidate = F.date_add(F.make_date(y, m, F.lit(1)), d - 1)
+    return F.when(in_range & (F.month(candidate) == m), candidate)
 
 
 def weekday_number(date) -> Column:

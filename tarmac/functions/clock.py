@@ -53,9 +53,9 @@ def wall_clock_at(year, month, day, hhmm) -> Column:
     2400 is the next day's midnight. An impossible date, a NULL part, minutes
     above 59 or a clock above 2400 give NULL instead of an error.
     """
-    base = F.try_make_timestamp_ntz(
-        _col(year), _col(month), _col(day), F.lit(0), F.lit(0), F.lit(0)
-    )
+    from tarmac.functions.calendar import safe_date
+
+    base = safe_date(year, month, day).cast("timestamp_ntz")
     return F.when(
         is_valid_clock(hhmm), F.timestamp_add("MINUTE", clock_minutes_of_day(hhmm), base)
     )
