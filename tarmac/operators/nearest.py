@@ -99,7 +99,8 @@ def nearest_observation(
     summary = obs.groupBy("_k", "_b").agg(
         F.max(obs_struct).alias("_last"), F.min(obs_struct).alias("_first")
     )
-    event_buckets = ev.select("_k", "_b").distinct()
+    # Derived from the windowed rows, which are already clustered by (key, bucket).
+    event_buckets = in_bucket.select("_k", "_b").distinct()
     lanes = event_buckets.withColumn("_s", F.lit(0)).unionByName(
         summary.withColumn("_s", F.lit(1)), allowMissingColumns=True
     )
@@ -143,7 +144,7 @@ def nearest_observation(
         return matched
 
     schema = {f.name: f.dataType for f in matched.schema.fields}
-    untimed = events.where(~timed | F.col(event_key).isNull() | F.col(event_time).isNull())
+    untimed = events.where(~timed)
     unmatched = untimed.select(
         *[F.col(c) for c in event_cols],
         F.lit(None).cast(schema[matched_time]).alias(matched_time),

@@ -29,6 +29,18 @@ def distinct_records(flights: DataFrame) -> DataFrame:
     return flights.groupBy(*tables.FLIGHT_RECORD_KEY).agg(F.min("landed_at").alias("landed_at"))
 
 
+def _aircraft_days(flights: DataFrame) -> DataFrame:
+    """Distinct records with a tail number, clustered by (tail number, flight date).
+
+    Clustering first lets the deduplication and the leg window share one
+    shuffle: both need the rows of an aircraft-day together.
+    """
+    clustered = flights.where(F.col("Tail_Number").isNotNull()).repartition(
+        "Tail_Number", "FlightDate"
+    )
+    return distinct_records(clustered)
+
+
 def legs(flights: DataFrame) -> DataFrame:
     """Every distinct record with a tail number, numbered as a leg of its aircraft-day.
 
@@ -38,8 +50,7 @@ def legs(flights: DataFrame) -> DataFrame:
     order = [F.col(c).asc_nulls_last() for c in LEG_ORDER + TIE_ORDER]
     day = Window.partitionBy("Tail_Number", "FlightDate").orderBy(*order)
     return (
-        distinct_records(flights)
-        .where(F.col("Tail_Number").isNotNull())
+        _aircraft_days(flights)
         .select(
             "*",
             F.row_number().over(day).cast("int").alias("leg"),
