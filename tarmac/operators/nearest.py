@@ -37,7 +37,7 @@ def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(seconds_between(F.expr(_EPOCH), ts) / F.lit(bucket_seconds)).cast("long")
 
 
-def nearest_observation(
+def _brackets(
     events: DataFrame,
     observations: DataFrame,
     event_key: str,
@@ -45,23 +45,13 @@ def nearest_observation(
     obs_key: str,
     obs_time: str,
     payload: Sequence[str],
-    matched_time: str = "periodw",
-    gap: str = "time_diff",
-    how: str = "left",
-    tolerance_seconds: int | None = None,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int,
 ) -> DataFrame:
-    """Attach to every event the observation with the same key nearest in time.
+    """Timed events with the latest observation at or before and the earliest at or after.
 
-    Returns the event columns followed by ``matched_time`` (the observation's
-    time), ``gap`` (absolute difference in whole seconds) and the ``payload``
-    columns of the chosen observation. ``how='left'`` keeps unmatched events
-    with NULLs (one output row per event row); ``how='inner'`` drops them. With
-    ``tolerance_seconds``, a nearest observation further away than that counts
-    as no match.
+    Columns: ``_f`` (the event row as a struct), ``_t`` (its time), ``_prev`` and
+    ``_next`` (structs of the observation time ``t`` and payload ``w``, or NULL).
     """
-    if how not in ("left", "inner"):
-        raise ValueError("how must be 'left' or 'inner'")
     event_cols = events.columns
     obs_struct = F.struct(F.col("_t").alias("t"), F.col("_w").alias("w"))
 
@@ -112,9 +102,66 @@ def nearest_observation(
         F.last("_first", ignorenulls=True).over(after).alias("_next_out"),
     ).where(F.col("_s") == 0).drop("_s")
 
-    joined = in_bucket.join(carry, ["_k", "_b"], "left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_out"))
-    nxt = F.coalesce(F.col("_next_in"), F.col("_next_out"))
+    return in_bucket.join(carry, ["_k", "_b"], "left").select(
+        "_f", "_t",
+        F.coalesce(F.col("_prev_in"), F.col("_prev_out")).alias("_prev"),
+        F.coalesce(F.col("_next_in"), F.col("_next_out")).alias("_next"),
+    )
+
+
+def bracketing_times(
+    events: DataFrame,
+    observations: DataFrame,
+    event_key: str,
+    event_time: str,
+    obs_key: str,
+    obs_time: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Timed events with ``prev_time`` (latest observation at or before) and
+    ``next_time`` (earliest at or after) among observations with the same key."""
+    out = _brackets(
+        events, observations, event_key, event_time, obs_key, obs_time, [obs_time], bucket_seconds
+    )
+    return out.select(
+        *[F.col(f"_f.{c}").alias(c) for c in events.columns],
+        F.col("_prev.t").alias("prev_time"),
+        F.col("_next.t").alias("next_time"),
+    )
+
+
+def nearest_observation(
+    events: DataFrame,
+    observations: DataFrame,
+    event_key: str,
+    event_time: str,
+    obs_key: str,
+    obs_time: str,
+    payload: Sequence[str],
+    matched_time: str = "periodw",
+    gap: str = "time_diff",
+    how: str = "left",
+    tolerance_seconds: int | None = None,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Attach to every event the observation with the same key nearest in time.
+
+    Returns the event columns followed by ``matched_time`` (the observation's
+    time), ``gap`` (absolute difference in whole seconds) and the ``payload``
+    columns of the chosen observation. ``how='left'`` keeps unmatched events
+    with NULLs (one output row per event row); ``how='inner'`` drops them. With
+    ``tolerance_seconds``, a nearest observation further away than that counts
+    as no match.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("how must be 'left' or 'inner'")
+    event_cols = events.columns
+    timed = F.col(event_key).isNotNull() & F.col(event_time).isNotNull()
+    joined = _brackets(
+        events, observations, event_key, event_time, obs_key, obs_time, payload, bucket_seconds
+    )
+    prev = F.col("_prev")
+    nxt = F.col("_next")
     back = seconds_between(prev["t"], F.col("_t"))
     ahead = seconds_between(F.col("_t"), nxt["t"])
     chosen = (

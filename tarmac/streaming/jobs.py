@@ -20,8 +20,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarmac.plans.enrichment import nearest_weather
+from tarmac.functions.calendar import safe_date
+from tarmac.operators.nearest import bracketing_times
+from tarmac.plans.enrichment import FLIGHT_ID_COLUMNS, match_weather, typed_reports, with_departure
 from tarmac.plans.features import FEATURE_COLUMNS, feature_rows
 from tarmac.plans.ingest import BATCH_COLUMN, merge_into_store, read_store
 from tarmac.plans.reports import daily_causes, delay_heatmap
@@ -110,10 +113,18 @@ def stream_weather_enrichment(spark: SparkSession, flight_landing: str, weather_
     """Keep every flight matched to its nearest origin report as both streams land.
 
     Both streams are read as one (an envelope per row), so batches apply one at a
-    time. Each batch is appended to a log (one folder per batch id); then the
-    matches of every station the batch touched are recomputed from the logs and
-    that station's folder of the result is replaced. A report that lands late
-    and lies nearer than the current match therefore takes over.
+    time. Each batch is appended to logs kept per station (one folder per batch
+    id), and only the result partitions the batch can change are recomputed:
+
+    * a new flight changes only its own (station, flight year);
+    * a new report at time T changes only flights lying between the latest
+      older report before T and the earliest older report after T at its
+      station - the years spanned by that gap (all years, if there is no
+      older report on one side).
+
+    Those (station, year) partitions are recomputed from the logs and replaced,
+    so a report that lands late and lies nearer than the current match takes
+    over, and a replayed batch rewrites the same partitions with the same rows.
     """
     flights_log, reports_log = f"{work_dir}/flights_log", f"{work_dir}/reports_log"
     result = f"{work_dir}/result"
@@ -128,29 +139,81 @@ def stream_weather_enrichment(spark: SparkSession, flight_landing: str, weather_
         F.struct(*report_type.names).alias("report"),
     )
 
-    def log(df: DataFrame, path: str, batch_id: int) -> None:
+    def log(df: DataFrame, path: str, station: str, batch_id: int) -> None:
         (
             df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(station, BATCH_COLUMN).parquet(path)
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new_flights = batch.where(F.col("flight").isNotNull()).select("flight.*")
-        new_reports = batch.where(F.col("report").isNotNull()).select("report.*")
-        log(new_flights, flights_log, batch_id)
-        log(new_reports, reports_log, batch_id)
-        touched = new_flights.select(F.col("Origin").alias("station")).unionByName(
-            new_reports.where(F.col("station").isNotNull()).select("station")
-        ).distinct()
-        all_flights = _read_log(spark, flights_log, flight_type)
-        all_reports = _read_log(spark, reports_log, report_type)
-        fl = all_flights.join(touched.withColumnRenamed("station", "Origin"), "Origin", "left_semi")
-        rp = all_reports.join(touched, "station", "left_semi")
-        matched = nearest_weather(fl, rp, "left").withColumn("_station", F.col("Origin"))
+        new_reports = batch.where(
+            F.col("report").isNotNull() & F.col("report.station").isNotNull()
+        ).select("report.*")
+        log(new_flights, flights_log, "Origin", batch_id)
+        log(new_reports, reports_log, "station", batch_id)
+
+        stations = [
+            r[0] for r in new_flights.select("Origin").union(new_reports.select("station"))
+            .distinct().collect()
+        ]
+        if not stations:
+            batch.unpersist()
+            return
+        logged_flights = _read_log(spark, flights_log, flight_type).where(
+            F.col("Origin").isin(stations) & (F.col(BATCH_COLUMN) <= batch_id)
+        )
+        logged_reports = _read_log(spark, reports_log, report_type).where(
+            F.col("station").isin(stations) & (F.col(BATCH_COLUMN) <= batch_id)
+        )
+        period_of = F.trunc(safe_date("Year", "Month", "DayofMonth"), "year")
+
+        # Older reports strictly before / after each new report (times are whole minutes):
+        # one probe a second before the report and one a second after.
+        older = typed_reports(logged_reports.where(F.col(BATCH_COLUMN) < batch_id))
+        fresh = typed_reports(new_reports).where(F.col("periodw").isNotNull())
+        probes = fresh.select(
+            "station", "periodw",
+            F.explode(F.array(
+                F.struct(F.lit(True).alias("low"),
+                         (F.col("periodw") - F.expr("INTERVAL 1 SECOND")).alias("at")),
+                F.struct(F.lit(False).alias("low"),
+                         (F.col("periodw") + F.expr("INTERVAL 1 SECOND")).alias("at")),
+            )).alias("p"),
+        ).select("station", "periodw", "p.low", "p.at")
+        ends = bracketing_times(probes, older, "station", "at", "station", "periodw")
+        # A flight dated the day before a report time can depart after midnight.
+        gaps = ends.groupBy(F.col("station").alias("Origin"), "periodw").agg(
+            F.max(F.when(F.col("low"), F.trunc(F.date_sub(F.to_date("prev_time"), 1), "year")))
+            .alias("lo_part"),
+            F.max(F.when(F.col("low"), F.col("prev_time").isNull())).alias("open_low"),
+            F.max(F.when(~F.col("low"), F.trunc(F.to_date("next_time"), "year"))).alias("hi_part"),
+            F.max(F.when(~F.col("low"), F.col("next_time").isNull())).alias("open_high"),
+        )
+
+        keyed = logged_flights.withColumn("_part", period_of)
+        by_reports = keyed.join(
+            gaps,
+            (keyed["Origin"] == gaps["Origin"])
+            & (gaps["open_low"] | (keyed["_part"] >= gaps["lo_part"]))
+            & (gaps["open_high"] | (keyed["_part"] <= gaps["hi_part"])),
+            "left_semi",
+        ).select("Origin", "_part")
+        by_flights = new_flights.select("Origin", period_of.alias("_part"))
+        affected = by_reports.unionByName(by_flights).distinct()
+        redo = keyed.join(
+            affected,
+            (keyed["Origin"] == affected["Origin"]) & keyed["_part"].eqNullSafe(affected["_part"]),
+            "left_semi",
+        )
+        events = with_departure(redo).select(*FLIGHT_ID_COLUMNS, "period", "_part")
+        matched = match_weather(events, typed_reports(logged_reports), "left")
         (
-            matched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_station").parquet(result)
+            matched.withColumn("_station", F.col("Origin"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_station", "_part").parquet(result)
         )
         batch.unpersist()
 
@@ -159,10 +222,16 @@ def stream_weather_enrichment(spark: SparkSession, flight_landing: str, weather_
 
 
 def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Every logged row with its batch id (an empty frame before the first batch).
+
+    Read with the full schema so partition values (station codes, batch ids)
+    keep their declared types instead of being inferred.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
-        return spark.read.parquet(path).drop(BATCH_COLUMN)
+        return spark.read.schema(full).parquet(path)
     except Exception:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], full)
 
 
 # Reading the results ------------------------------------------------------------------
@@ -183,4 +252,4 @@ def read_flight_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def read_enrichment(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/result").drop("_station")
+    return spark.read.parquet(f"{work_dir}/result").drop("_station", "_part")
