@@ -141,6 +141,28 @@ def enriched_features(flights: DataFrame, weather: DataFrame) -> DataFrame:
     return feature_rows(out, keep=MATCH_FIELDS).select(*FEATURE_COLUMNS, *MATCH_FIELDS)
 
 
+# Widths of the weather bands of the delay-by-condition report.
+WIND_BAND_KNOTS = 10
+TEMP_BAND_F = 20
+
+
+def delay_by_condition(enriched: DataFrame) -> DataFrame:
+    """Departure delay by wind band and temperature band at departure.
+
+    Bands are the lower bound of a ``WIND_BAND_KNOTS`` wind range and a
+    ``TEMP_BAND_F`` temperature range; flights without a weather match fall in
+    the NULL band. ``flights``, ``mean_delay`` and ``share_delayed`` (at least
+    15 minutes late) per band pair.
+    """
+    wind = (F.floor(F.col("sknt") / WIND_BAND_KNOTS) * WIND_BAND_KNOTS).cast("int")
+    temp = (F.floor(F.col("tmpf") / TEMP_BAND_F) * TEMP_BAND_F).cast("int")
+    return enriched.groupBy(wind.alias("wind_band"), temp.alias("temp_band")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("DepDelay").alias("mean_delay"),
+        F.avg("Delayed").alias("share_delayed"),
+    )
+
+
 def feature_source(flights: DataFrame) -> DataFrame:
     """Rows that reach the feature table (operated, delay and schedule present)."""
     return require(flights.where(F.col("Cancelled") == 0), ("DepDelay", "CRSDepTime"))
@@ -219,6 +241,10 @@ def run_enriched_features(spark: SparkSession, root: str) -> DataFrame:
     return enriched_features(tables.flights(spark, root), tables.weather(spark, root))
 
 
+def run_delay_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return delay_by_condition(run_enriched_features(spark, root))
+
+
 def run_station_pairs(spark: SparkSession, root: str) -> DataFrame:
     return station_pairs(tables.flights(spark, root), tables.weather(spark, root))
 

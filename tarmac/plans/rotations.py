@@ -140,6 +140,32 @@ def propagation_effect(flights: DataFrame, min_turn: int = DEFAULT_MIN_TURN) ->
     )
 
 
+def propagation_by_airport(flights: DataFrame) -> DataFrame:
+    """Per origin airport and month: how often a late inbound aircraft delays the departure.
+
+    Over connected legs (not the first of the aircraft-day, origin = previous
+    destination): ``connected_legs``, ``delayed_by_inbound`` (late-aircraft delay
+    recorded), their ratio ``share_delayed``, and ``mean_carried``, the mean
+    late-aircraft minutes of the delayed legs.
+    """
+    legs_ = legs(flights).where(F.col("connected"))
+    hit = F.col("LateAircraftDelay") > 0
+    grouped = legs_.groupBy("Origin", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("connected_legs"),
+        F.count_if(hit).alias("delayed_by_inbound"),
+        F.avg(F.when(hit, F.col("LateAircraftDelay"))).alias("mean_carried"),
+    )
+    return grouped.select(
+        "Origin", "Year", "Month", "connected_legs", "delayed_by_inbound",
+        (F.col("delayed_by_inbound") / F.col("connected_legs")).alias("share_delayed"),
+        "mean_carried",
+    )
+
+
+def run_propagation_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    return propagation_by_airport(tables.flights(spark, root))
+
+
 def run_rotations(spark: SparkSession, root: str) -> DataFrame:
     return rotations(tables.flights(spark, root))
 
@@ -194,3 +220,13 @@ SELECT Tail_Number, FlightDate, CAST(min(leg) AS INTEGER) AS start_leg,
 FROM c GROUP BY Tail_Number, FlightDate, chain
 HAVING count(*) FILTER (WHERE hit) > 0
 """
+
+PROPAGATION_BY_AIRPORT_SQL = f"""
+{_LEGS_SQL}
+SELECT Origin, Year, Month, count(*) AS connected_legs,
+       count(*) FILTER (WHERE LateAircraftDelay > 0) AS delayed_by_inbound,
+       (count(*) FILTER (WHERE LateAircraftDelay > 0)) / count(*) AS share_delayed,
+       avg(LateAircraftDelay) FILTER (WHERE LateAircraftDelay > 0) AS mean_carried
+FROM l WHERE leg > 1 AND prev_dest = Origin
+GROUP BY Origin, Year, Month
+"""

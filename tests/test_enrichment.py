@@ -89,3 +89,20 @@ def test_utc_matching(spark):
     r = enrichment.nearest_weather_utc(flights, weather, airports).collect()[0]
     assert r.station == "KJFK" and r.period_utc == dt.datetime(2018, 11, 4, 5, 30)
     assert r.tmpf == 50.0 and r.time_diff == 21 * 60
+
+
+def test_delay_by_condition_partitions_enriched_rows(spark, small_root):
+    import math
+
+    enriched = enrichment.run_enriched_features(spark, small_root).collect()
+    got = enrichment.delay_by_condition(spark.createDataFrame(enriched)).collect()
+    assert sum(r.flights for r in got) == len(enriched)
+    groups = {}
+    for r in enriched:
+        key = (None if r.sknt is None else int(math.floor(r.sknt / 10) * 10),
+               None if r.tmpf is None else int(math.floor(r.tmpf / 20) * 20))
+        groups.setdefault(key, []).append(r.DepDelay)
+    for r in got:
+        vals = groups[(r.wind_band, r.temp_band)]
+        assert r.flights == len(vals)
+        assert r.mean_delay == pytest.approx(sum(vals) / len(vals))

@@ -75,3 +75,10 @@ def test_rotation_legs_are_dense(spark, root):
     bad = rot.groupBy("Tail_Number", "FlightDate").agg(
         F.max("leg").alias("m"), F.count(F.lit(1)).alias("n")).where("m <> n")
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("scale", ["root", "odd_root"])
+def test_propagation_by_airport_matches_sql(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    assert_same_rows(rotations.run_propagation_by_airport(spark, root), root,
+                     rotations.PROPAGATION_BY_AIRPORT_SQL)
