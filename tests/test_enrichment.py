@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from conftest import assert_same_rows
-from pyspark.sql import functions as F
 
 from tarmac.operators.nearest import nearest_observation
 from tarmac.plans import enrichment
