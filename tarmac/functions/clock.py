@@ -61,6 +61,17 @@ def wall_clock_at(year, month, day, hhmm) -> Column:
     )
 
 
+def wall_seconds(ts) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock timestamp.
+
+    Built from the date and clock fields, so no session time zone (and no
+    daylight-saving gap or overlap in it) can shift the value.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def seconds_between(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from ``start`` to ``end`` (negative when end is earlier), by wall clock."""
+    return wall_seconds(end) - wall_seconds(start)

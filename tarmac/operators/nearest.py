@@ -25,16 +25,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.clock import seconds_between
+from tarmac.functions.clock import seconds_between, wall_seconds
 
 # Default width of a time bucket in seconds (one hour).
 DEFAULT_BUCKET_SECONDS = 3600
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _bucket(ts: Column, bucket_seconds: int) -> Column:
-    return F.floor(seconds_between(F.expr(_EPOCH), ts) / F.lit(bucket_seconds)).cast("long")
+    return F.floor(wall_seconds(ts) / F.lit(bucket_seconds)).cast("long")
 
 
 def _brackets(
