@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tarmac.functions.calendar import safe_date
@@ -178,10 +179,15 @@ def merge_into_store(landing: DataFrame, store_path: str, batch_id: str, key: Se
 
 
 def read_store(spark: SparkSession, store_path: str, key: Sequence[str],
-               copies: str | None = "copies") -> DataFrame | None:
-    """The deduplicated table: all batch folders regrouped by record identity."""
+               copies: str | None = "copies", schema: T.StructType | None = None) -> DataFrame | None:
+    """The deduplicated table: all batch folders regrouped by record identity.
+
+    With ``schema`` (the stored columns, partition columns included) partition
+    values keep their declared types instead of being inferred from folder names.
+    """
     try:
-        stored = spark.read.parquet(store_path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        stored = reader.parquet(store_path)
     except AnalysisException:
         return None
     return collapse_copies(stored.drop(BATCH_COLUMN), key, copies=copies)
@@ -209,7 +215,11 @@ def merge_weather_landing(spark: SparkSession, landing: DataFrame, archive_path:
     """Upsert a weather landing into the per-station archive and return the archive."""
     merge_into_store(landing, archive_path, batch_id, tables.WEATHER_DOWNLOAD_KEY,
                      partition_by=("station",), copies=None)
-    return read_store(spark, archive_path, tables.WEATHER_DOWNLOAD_KEY, copies=None).select(
+    stored = T.StructType(
+        list(tables.WEATHER_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.StringType())]
+    )
+    return read_store(spark, archive_path, tables.WEATHER_DOWNLOAD_KEY, copies=None,
+                      schema=stored).select(
         *tables.WEATHER_COLUMNS
     )
 
@@ -229,6 +239,10 @@ def run_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
     return validate_weather(tables.weather(spark, root))[0]
 
 
+def run_weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return validate_weather(tables.weather(spark, root))[1]
+
+
 def run_flight_dedup(spark: SparkSession, root: str) -> DataFrame:
     return dedup_flights(tables.flights(spark, root))
 

@@ -78,3 +78,12 @@ def test_landing_rerun_changes_nothing(spark, small_root, tmp_path):
 def test_quality_has_all_rules(spark, small_root):
     got = [r.rule for r in quality.run_flight_quality(spark, small_root).collect()]
     assert sorted(got) == sorted(quality.QUALITY_RULES)
+
+
+def test_weather_quarantine_complements_valid_rows(spark, odd_root):
+    raw = tables.weather(spark, odd_root)
+    valid, bad = ingest.validate_weather(raw)
+    assert valid.count() + bad.count() == raw.count()
+    assert ingest.run_weather_quarantine(spark, odd_root).count() == bad.count()
+    rules = {r for row in bad.select("failed_rules").collect() for r in row[0]}
+    assert rules <= {"missing_station", "bad_time"}
