@@ -132,3 +132,11 @@ def test_weather_aware_forest(spark, root):
         tables.flights(spark, root), tables.weather(spark, root), **SMALL)
     for m in metrics.collect():
         assert m.rmse < m.baseline_rmse, m
+
+
+def test_forest_metrics_row(spark, small_root):
+    row = forest.run_forest_metrics(spark, small_root, num_trees=5, max_depth=4).collect()
+    assert len(row) == 1
+    r = row[0]
+    assert r.num_trees == 5 and r.num_features > 3 and r.rows > 0 and r.train_rows > r.rows
+    assert r.rmse > 0 and r.baseline_rmse > 0
