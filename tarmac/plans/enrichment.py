@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import wall_clock_at
-from tarmac.functions.weather import MATCH_FIELDS, measurement, observation_time
+from tarmac.functions.weather import MATCH_FIELDS, code_text, measurement, observation_time
 from tarmac.operators.filters import complete_rows, require, without_missing_marker
 from tarmac.operators.joins import dimension
 from tarmac.operators.nearest import nearest_observation
@@ -163,6 +163,31 @@ def delay_by_condition(enriched: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_sky_cover(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """Departure delay by the sky cover reported nearest to departure at the origin.
+
+    Over feature-table rows; the cover code (CLR, FEW, SCT, BKN, OVC, VV) comes
+    from the nearest report that has one ('M' and blanks count as none). Flights
+    without such a report fall in the NULL cover. ``flights``, ``mean_delay`` and
+    ``share_delayed`` (at least 15 minutes late) per cover.
+    """
+    needed = [
+        "Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "DepTime", "DepDelay",
+        "Distance", "Reporting_Airline", "Origin", "Dest", "Cancelled",
+    ]
+    events = with_departure(feature_source(flights).select(*needed))
+    covers = weather.select(
+        "station", observation_time("valid").alias("periodw"), code_text("skyc1").alias("skyc1")
+    ).where(F.col("skyc1").isNotNull() & (F.col("skyc1") != ""))
+    matched = nearest_observation(events, covers, "Origin", "period", "station", "periodw", ["skyc1"])
+    rows = feature_rows(matched, keep=["skyc1"])
+    return rows.groupBy("skyc1").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("DepDelay").alias("mean_delay"),
+        F.avg("Delayed").alias("share_delayed"),
+    )
+
+
 def feature_source(flights: DataFrame) -> DataFrame:
     """Rows that reach the feature table (operated, delay and schedule present)."""
     return require(flights.where(F.col("Cancelled") == 0), ("DepDelay", "CRSDepTime"))
@@ -245,6 +270,10 @@ def run_delay_by_condition(spark: SparkSession, root: str) -> DataFrame:
     return delay_by_condition(run_enriched_features(spark, root))
 
 
+def run_delay_by_sky_cover(spark: SparkSession, root: str) -> DataFrame:
+    return delay_by_sky_cover(tables.flights(spark, root), tables.weather(spark, root))
+
+
 def run_station_pairs(spark: SparkSession, root: str) -> DataFrame:
     return station_pairs(tables.flights(spark, root), tables.weather(spark, root))
 

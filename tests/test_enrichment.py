@@ -105,3 +105,13 @@ def test_delay_by_condition_partitions_enriched_rows(spark, small_root):
         vals = groups[(r.wind_band, r.temp_band)]
         assert r.flights == len(vals)
         assert r.mean_delay == pytest.approx(sum(vals) / len(vals))
+
+
+def test_sky_cover_delay_covers_every_feature_row(spark, small_root):
+    from tarmac.plans import features
+
+    got = enrichment.run_delay_by_sky_cover(spark, small_root).collect()
+    assert sum(r.flights for r in got) == features.run_feature_table(spark, small_root).count()
+    covers = {r.skyc1 for r in got}
+    assert covers - {None} and "M" not in covers and "" not in covers
+    assert all(0.0 <= r.share_delayed <= 1.0 for r in got)
