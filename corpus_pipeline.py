@@ -16,7 +16,7 @@ from tarmac.llm.decontamination import contaminated
 from tarmac.llm.lines import drop_repeated_lines
 from tarmac.llm.quality import score_documents
 from tarmac.llm.simhash import near_duplicates
-from tarmac.llm.tables import read_table, stored
+from tarmac.llm.tables import read_table, stored, work_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

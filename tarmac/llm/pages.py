@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tarmac.llm.tables import named, read_table, stored
 
@@ -148,7 +149,7 @@ def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
     rows = zip(pages, templates, strict=True)
     return pa.array([main_text(page.as_py() or "", set(template.as_py() or ())) for page, template in rows], pa.string())
