@@ -98,7 +98,7 @@ def train(
     label_col: str = "quality",
     max_labelled: int = 3000,
     dimensions: int = 64,
-    voters: int = 15,
+    voters: int = 9,
     sharpness: int = 4,
 ) -> Callable[[Column], Column]:
     """Learn from labelled texts; the result turns a text column into a score column.
