@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import named, read_table
 
 #: Terms that count character patterns; two more count repeated words.
-PATTERNS = 4096
+PATTERNS = 1024
 TERMS = PATTERNS + 2
 #: Texts compared with the labelled vectors at once.
 BLOCK = 256
@@ -39,7 +39,7 @@ def _character_classes() -> np.ndarray:
 
 CLASSES = _character_classes()
 #: The term of each pattern of four classes.
-PATTERN_TERMS = (np.arange(1 << 16, dtype=np.uint64) * np.uint64(2654435761) % np.uint64(1 << 32) >> np.uint64(20)).astype(np.uint16)
+PATTERN_TERMS = (np.arange(1 << 16) * 2654435761 % (1 << 32) * PATTERNS >> 32).astype(np.uint16)
 
 
 def terms(text: bytes) -> np.ndarray:
@@ -98,14 +98,14 @@ def train(
     label_col: str = "quality",
     max_labelled: int = 3000,
     dimensions: int = 64,
-    voters: int = 9,
+    voters: int = 15,
     sharpness: int = 4,
 ) -> Callable[[Column], Column]:
     """Learn from labelled texts; the result turns a text column into a score column.
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1). At most ``max_labelled`` labelled rows are
     used, chosen by a hash of their id, which bounds what the driver and the executors hold (about
-    16 KB a row while training). Null ids and labels are left out; of repeated ids one is used. A
+    4 KB a row while training). Null ids and labels are left out; of repeated ids one is used. A
     score lies between 0 and 1, higher for label 1. Null and empty texts score 0. Without any usable
     label every text scores 0.5.
     """

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from conftest import data_root
 from pyspark.sql import functions as F
 
 from tarmac.llm.quality import run_quality_scores, train
 
 
-def test_held_out_accuracy(spark, root):
+def test_held_out_accuracy(spark):
+    root = data_root("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
     scored = run_quality_scores(spark, root).join(labels, "doc_id").where("held_out")
     right = scored.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")).alias("right"))
     shares = {r.quality: r.right for r in right.collect()}
-    assert shares[1] > 0.97 and shares[0] > 0.85
+    assert shares[1] > 0.99 and shares[0] > 0.95
 
 
 def test_odd_rows(spark):
