@@ -148,9 +148,13 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     buckets = anchors.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("cover").alias("low"), F.max("cover").alias("high")
     )
-    shared = buckets.where("members > 1").select("bucket", (F.col("low") != F.col("high")).alias("mixed"))
+    # Counts are stored before they are joined back, here and below: Spark can then split the rows
+    # of a bucket that very many texts share.
+    shared = stored(
+        buckets.where("members > 1").select("bucket", (F.col("low") != F.col("high")).alias("mixed")), "bucket_counts"
+    )
     alive = stored(anchors.join(shared, "bucket"), "shared_buckets")
-    drop_stored(anchors)
+    drop_stored(anchors, shared)
 
     mixed = alive.where("mixed")
     covers = stored(
@@ -164,6 +168,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     )
     strings = stored(texts.join(to_refine, KEY).mapInArrow(string_rows(length), STRINGS), "strings")
     repeated = strings.groupBy("bucket", "string").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
+    repeated = stored(repeated, "repeated_strings")
     single = strings.where("copies = 1").join(repeated, ["bucket", "string"], "left_semi")
 
     whole = alive.where("not mixed").select(*KEY, "first", "last")
@@ -171,7 +176,9 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     starts = whole.union(copied.select(*KEY, "first", "last")).union(
         single.select(*KEY, "start", F.col("start").alias("last"))
     )
-    return starts.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    ranges = stored(starts.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("ranges")), "repeats")
+    drop_stored(alive, covers, strings, repeated)
+    return ranges
 
 
 def remove_repeats(

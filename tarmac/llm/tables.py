@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Folders written by :func:`stored` in this process, by their last part.
+WRITTEN: dict[str, str] = {}
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,6 +33,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
+    WRITTEN[path.rsplit("/", 1)[-1]] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -38,8 +41,8 @@ def drop_stored(*tables: DataFrame) -> None:
     """Delete tables made by :func:`stored` in this run, once nothing will read them again."""
     for table in tables:
         spark = table.sparkSession
-        for folder in {name.rsplit("/", 1)[0] for name in table.inputFiles()}:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        for folder in {name.split("/")[-2] for name in table.inputFiles()} & WRITTEN.keys():
+            path = spark._jvm.org.apache.hadoop.fs.Path(WRITTEN.pop(folder))
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
