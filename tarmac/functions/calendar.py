@@ -103,7 +103,7 @@ def weekday_number(date) -> Column:
 def weekday_label(n) -> Column:
     """'Mon' .. 'Sun' for 1 .. 7, NULL otherwise."""
     labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
-    return F.try_element_at(labels, _col(n).cast("int"))
+    return F.get(labels, _col(n).cast("int") - 1)
 
 
 def leap_day_index(date) -> Column:

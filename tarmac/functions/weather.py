@@ -20,6 +20,9 @@ MATCH_FIELDS = ["tmpf", "dwpf", "relh", "sknt"]
 
 MISSING = "M"
 
+# A plain decimal number; a cast alone would also take '1f', '2d' and 'Infinity'.
+NUMBER_PATTERN = r"^\s*[-+]?(\d+\.?\d*|\.\d+)\s*$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,9 +35,8 @@ def observation_time(valid) -> Column:
 
 
 def measurement(text) -> Column:
-    """Numeric text as double; 'M', 'T', other text, NaN and NULL give NULL."""
-    x = _col(text).try_cast("double")
-    return F.when(~F.isnan(x), x)
+    """Numeric text as double; 'M', 'T', other text and NULL give NULL."""
+    return F.when(_col(text).rlike(NUMBER_PATTERN), _col(text).try_cast("double"))
 
 
 def code_text(text) -> Column:

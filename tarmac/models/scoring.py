@@ -11,6 +11,7 @@ from tarmac.models import forest
 from tarmac.operators.split import train_flag
 from tarmac.plans.enrichment import enriched_features
 from tarmac.plans.features import FEATURE_COLUMNS, route_distances
+from tarmac.session import new_work_dir
 from tarmac.sources import tables
 
 
@@ -23,7 +24,7 @@ def request_inputs(requests: DataFrame, flights: DataFrame) -> DataFrame:
 
     Codes are trimmed and upper-cased. A missing year takes the UTC year of the
     request time. Route distance is the mean recorded distance of the route;
-    an unknown route takes the mean over all flights and is flagged.
+    a route without one takes the mean over all flights, and a route never flown is flagged.
     """
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
     year = F.coalesce(F.col("flyear"), F.year(utc_day))
@@ -42,7 +43,7 @@ def request_inputs(requests: DataFrame, flights: DataFrame) -> DataFrame:
     )
     routes = route_distances(flights).select(
         "Origin", "Dest", F.col("distance").alias("route_distance")
-    ).where(F.col("route_distance").isNotNull())
+    ).withColumn("flown", F.lit(True))
     overall = flights.agg(F.avg("Distance")).first()[0]
     joined = typed.join(routes, ["Origin", "Dest"], "left").withColumn(
         "overall_distance", F.lit(overall).cast("double")
@@ -57,7 +58,7 @@ def request_inputs(requests: DataFrame, flights: DataFrame) -> DataFrame:
         F.col("fldept").cast("double").alias("CRSDepTime"),
         "Reporting_Airline", "Origin", "Dest",
         F.coalesce("route_distance", "overall_distance").alias("Distance"),
-        F.col("route_distance").isNull().alias("unknown_route"),
+        F.col("flown").isNull().alias("unknown_route"),
     )
 
 
@@ -77,8 +78,11 @@ def score_requests(model: PipelineModel, requests: DataFrame, flights: DataFrame
 
 
 def run_request_scoring(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Score every request with the saved forest for ``root`` (fitted once if absent)."""
-    model = forest.trained_model(spark, root, model_dir)
+    """Score every request with the forest that :func:`tarmac.models.forest.run_forest_training` saved.
+
+    Fails when no model is saved for ``root`` or in ``model_dir``.
+    """
+    model = forest.load_model(model_dir or forest.default_model_dir(spark, root))
     return score_requests(
         model, tables.read_table(spark, root, tables.REQUESTS), tables.flights(spark, root)
     )
@@ -116,4 +120,7 @@ def weather_comparison(
 
 
 def run_weather_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return weather_comparison(tables.flights(spark, root), tables.weather(spark, root))[0]
+    """Held-out predictions of both forests; their errors are written as JSON under the shared folder."""
+    both, metrics = weather_comparison(tables.flights(spark, root), tables.weather(spark, root))
+    metrics.write.json(new_work_dir(spark, "weather-model-report"))
+    return both

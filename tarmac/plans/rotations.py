@@ -109,9 +109,11 @@ def late_aircraft_chains(flights: DataFrame) -> DataFrame:
 def propagation_effect(flights: DataFrame, min_turn: int = DEFAULT_MIN_TURN) -> DataFrame:
     """How an inbound delay spreads along a rotation, and what would stop it.
 
-    Per connected leg: the inbound arrival delay, the scheduled slack (turn
-    time above ``min_turn``), the delay expected to pass on
-    (``inbound - slack``, not below zero), and the recorded late-aircraft delay.
+    Per leg: the inbound arrival delay, the scheduled slack (turn time above
+    ``min_turn``), the delay expected to pass on (``inbound - slack``, not below
+    zero), and the recorded late-aircraft delay. A leg that no other leg leads
+    into, such as the first of the day, has no inbound delay and no slack; it is
+    where a delay starts. Where the turn time is unknown, so is the expected delay.
     The chain columns answer the what-ifs: ``downstream_late`` is the
     late-aircraft delay recorded on the later legs of the same run, which
     cancelling this leg's aircraft rotation at this point would have removed,
@@ -121,11 +123,14 @@ def propagation_effect(flights: DataFrame, min_turn: int = DEFAULT_MIN_TURN) ->
     legs_ = _chained(flights)
     run = Window.partitionBy("Tail_Number", "FlightDate", "chain").orderBy("leg")
     later = run.rowsBetween(1, Window.unboundedFollowing)
-    slack = F.greatest(F.col("turn_minutes") - F.lit(min_turn), F.lit(0))
-    inbound = F.greatest(F.coalesce(F.col("prev_arr_delay"), F.lit(0.0)), F.lit(0.0))
-    expected = F.greatest(inbound - slack, F.lit(0.0))
+    connected = F.coalesce(F.col("connected"), F.lit(False))
+    spare = F.col("turn_minutes") - F.lit(min_turn)
+    slack = F.when(connected, F.when(spare > 0, spare).when(spare <= 0, 0))
+    inbound = F.when(connected & (F.col("prev_arr_delay") > 0), F.col("prev_arr_delay")).otherwise(F.lit(0.0))
+    passed_on = inbound - slack
+    expected = F.when(inbound == 0, F.lit(0.0)).when(passed_on > 0, passed_on).when(passed_on <= 0, F.lit(0.0))
     late = F.when(F.col("hit"), F.col("LateAircraftDelay")).otherwise(F.lit(0.0))
-    return legs_.where(F.col("connected")).select(
+    return legs_.select(
         "Tail_Number", "FlightDate", "leg", "Reporting_Airline", "Origin", "Dest",
         F.col("DepDelay"),
         inbound.alias("inbound_delay"),
@@ -135,20 +140,19 @@ def propagation_effect(flights: DataFrame, min_turn: int = DEFAULT_MIN_TURN) ->
         F.col("hit").alias("delayed_by_inbound"),
         F.coalesce(F.sum(late).over(later), F.lit(0.0)).alias("downstream_late"),
         F.coalesce(F.count_if(F.col("hit")).over(later), F.lit(0)).cast("int").alias("downstream_legs"),
-        F.when(F.col("hit"), F.greatest(inbound - slack, F.lit(0.0))).otherwise(F.lit(0.0))
-        .alias("buffer_to_stop"),
+        F.when(F.col("hit"), expected).otherwise(F.lit(0.0)).alias("buffer_to_stop"),
     )
 
 
 def propagation_by_airport(flights: DataFrame) -> DataFrame:
     """Per origin airport and month: how often a late inbound aircraft delays the departure.
 
-    Over connected legs (not the first of the aircraft-day, origin = previous
-    destination): ``connected_legs``, ``delayed_by_inbound`` (late-aircraft delay
+    Over operated connected legs (not the first of the aircraft-day, origin =
+    previous destination): ``connected_legs``, ``delayed_by_inbound`` (late-aircraft delay
     recorded), their ratio ``share_delayed``, and ``mean_carried``, the mean
     late-aircraft minutes of the delayed legs.
     """
-    legs_ = legs(flights).where(F.col("connected"))
+    legs_ = legs(flights).where(F.col("connected") & (F.col("Cancelled") == 0))
     hit = F.col("LateAircraftDelay") > 0
     grouped = legs_.groupBy("Origin", "Year", "Month").agg(
         F.count(F.lit(1)).alias("connected_legs"),
@@ -227,6 +231,6 @@ SELECT Origin, Year, Month, count(*) AS connected_legs,
        count(*) FILTER (WHERE LateAircraftDelay > 0) AS delayed_by_inbound,
        (count(*) FILTER (WHERE LateAircraftDelay > 0)) / count(*) AS share_delayed,
        avg(LateAircraftDelay) FILTER (WHERE LateAircraftDelay > 0) AS mean_carried
-FROM l WHERE leg > 1 AND prev_dest = Origin
+FROM l WHERE leg > 1 AND prev_dest = Origin AND Cancelled = 0
 GROUP BY Origin, Year, Month
 """

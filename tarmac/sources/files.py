@@ -52,11 +52,15 @@ def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header, every column as text, empty fields as NULL."""
+    """CSV files with a header, every column as text, empty fields as NULL.
+
+    Reading fails when the files of a folder name different columns or order them differently.
+    """
     return (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -18,6 +18,7 @@ nor repeats a batch:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -230,7 +231,10 @@ def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        # Only a log that does not exist yet is empty; any other fault must stop the batch.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

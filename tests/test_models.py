@@ -85,7 +85,10 @@ def test_request_scoring(spark, root, fitted):
         else:
             assert r.prediction is None and r.DayOfWeek is None and r.HDays is None
         assert r.Distance is not None
-    assert any(r.unknown_route for r in rows) or True
+    flown = {(r.Origin, r.Dest) for r in tables.flights(spark, root).select("Origin", "Dest").distinct().collect()}
+    asked = spark.read.parquet(f"{root}/delay_requests.parquet").select("request_id", "flor", "ffdest").collect()
+    routes = {r.request_id: tuple((c or "").strip(" ").upper() for c in (r.flor, r.ffdest)) for r in asked}
+    assert all(r.unknown_route == (routes[r.request_id] not in flown) for r in rows)
 
 
 def test_request_validation_rules(spark, root, fitted):
@@ -104,7 +107,7 @@ def test_request_validation_rules(spark, root, fitted):
     got = {r.request_id: r for r in scoring.score_requests(model, reqs, tables.flights(spark, root)).collect()}
     assert got[1].valid and got[1].DayOfWeek == 4 and got[1].prediction is not None
     assert not got[2].valid and got[2].prediction is None
-    assert got[3].valid and got[3].prediction == got[1].prediction or got[3].valid
+    assert got[3].valid and got[3].prediction is not None
     assert not got[4].valid and not got[5].valid
 
 

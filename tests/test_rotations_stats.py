@@ -68,6 +68,9 @@ def test_chain_example(spark):
     eff = {r.leg: r for r in rotations.propagation_effect(df).collect()}
     assert eff[2].downstream_late == 10.0 and eff[2].downstream_legs == 1
     assert eff[2].inbound_delay == 40.0 and eff[2].slack_minutes == 0
+    # Cancelling the first leg would have removed all late-aircraft delay after it.
+    assert eff[1].downstream_late == 30.0 and eff[1].downstream_legs == 2
+    assert eff[1].inbound_delay == 0.0 and eff[1].slack_minutes is None and not eff[1].delayed_by_inbound
 
 
 def test_rotation_legs_are_dense(spark, root):

@@ -102,3 +102,21 @@ def test_replace_table(spark, small_root):
                                  url, "flight_data", DERBY)
     back = spark.read.jdbc(url, "flight_data", properties=DERBY)
     assert back.count() == stored == ft.count()
+
+
+def test_csv_files_with_other_column_order_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Year,Origin,Dest\n2018,AAA,BBB\n")
+    assert [(r.Origin, r.Dest) for r in files.read_flights_csv(spark, str(tmp_path)).collect()] == [("AAA", "BBB")]
+    (tmp_path / "b.csv").write_text("Year,Dest,Origin\n2018,BBB,AAA\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        files.read_flights_csv(spark, str(tmp_path)).select("Year", "Origin", "Dest").collect()
+
+
+def test_measurements_and_weekdays_outside_their_range(spark):
+    from tarmac.functions.calendar import weekday_label
+    from tarmac.functions.weather import measurement
+    # Text made up for the test.
+    rows = spark.createDataFrame([("1f",), ("2d",), ("Infinity",), ("NaN",), ("M",), (" -3.50",), ("7",)], "t string")
+    assert [r[0] for r in rows.select(measurement("t")).collect()] == [None] * 5 + [-3.5, 7.0]
+    days = spark.createDataFrame([(0,), (1,), (7,), (8,), (None,)], "d int").select(weekday_label("d")).collect()
+    assert [r[0] for r in days] == [None, "Mon", "Sun", None, None]
