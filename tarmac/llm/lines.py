@@ -28,6 +28,8 @@ RARITY_BITS = 18
 LINE_BITS, LEVEL_BITS = 11, 5
 HASH_BITS = 64 - LINE_BITS - LEVEL_BITS
 BLOCK_LINES = (1 << LINE_BITS) - 1
+#: Sets that share a shingle are first compared with the earliest of them from this number on.
+CROWD = 32
 LINES = "id {kind}, text_hash long, line int, set_id long, size int, prefix array<long>"
 SETS = "set_id long, shingles array<long>"
 
@@ -174,6 +176,7 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``small`` has the smaller size, or on a tie the smaller identity. An overlap good enough for the
     larger set covers so much of the smaller one that fewer of its first shingles need a look.
+    Pairs of two ``settled`` sets are left out.
     """
     both = threshold / (1 + threshold)
 
@@ -181,20 +184,40 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         return F.ceil(both * size - F.lit(1e-9))
 
     first = F.slice("prefix", 1, F.greatest(F.lit(1), F.col("size") - need(2 * F.col("size")) + 1).cast("int"))
-    small = sets.select(F.col("set_id").alias("small"), F.col("size").alias("n"), F.posexplode(first).alias("i", "shingle"))
-    large = sets.select(F.col("set_id").alias("large"), F.col("size").alias("m"), F.posexplode("prefix").alias("j", "shingle"))
+    small = sets.select(F.col("set_id").alias("small"), F.col("size").alias("n"), F.col("settled").alias("a"), F.posexplode(first).alias("i", "shingle"))
+    large = sets.select(F.col("set_id").alias("large"), F.col("size").alias("m"), F.col("settled").alias("b"), F.posexplode("prefix").alias("j", "shingle"))
     n, m = F.col("n"), F.col("m")
     passed = (
         ((n < m) | (n == m) & (F.col("small") < F.col("large")))
+        & ~(F.col("a") & F.col("b"))
         & (n >= threshold * m - F.lit(1e-9))
         & (F.least(n - F.col("i"), m - F.col("j")) >= need(n + m))
     )
     return small.join(large, "shingle").where(passed).select("small", "large").distinct()
 
 
-def similar_sets(texts: DataFrame, sets: DataFrame, width: int, levels: np.ndarray, threshold: float) -> DataFrame:
-    """Pairs (small, large) of sets with a Jaccard similarity of ``threshold`` or more."""
-    pairs = stored(candidate_pairs(sets, threshold), "line_pairs")
+def pairs_with_earliest(sets: DataFrame) -> DataFrame:
+    """Pairs (small, large) of each set with the earliest set of every crowd it is in.
+
+    A crowd is ``CROWD`` or more sets with a common shingle in their prefixes, such as the variants
+    of one line in thousands of near copies. Most of them resemble the earliest, and are settled
+    without a comparison among themselves.
+    """
+    members = sets.select("set_id", F.explode("prefix").alias("shingle"))
+    crowds = stored(members.groupBy("shingle").count().where(F.col("count") >= CROWD).select("shingle"), "crowds")
+    crowded = stored(members.join(crowds, "shingle"), "crowded_lines")
+    dated = crowded.join(sets.select("set_id", "at"), "set_id")
+    earliest = dated.groupBy("shingle").agg(F.min(F.struct("at", "set_id")).alias("first"))
+    earliest = stored(earliest.select("shingle", F.col("first.set_id").alias("small")), "earliest_lines")
+    pairs = crowded.withColumnRenamed("set_id", "large").join(earliest, "shingle").where("small <> large")
+    return pairs.select("small", "large").distinct()
+
+
+def similar_pairs(
+    pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, levels: np.ndarray, threshold: float
+) -> DataFrame:
+    """Those of the pairs (small, large) that have a Jaccard similarity of ``threshold`` or more."""
+    pairs = stored(pairs, "line_pairs")
     ids = pairs.select(F.col("small").alias("set_id")).union(pairs.select("large")).distinct()
     wanted = (
         sets.join(ids, "set_id")
@@ -228,7 +251,12 @@ def repeated_lines(
         ),
         "line_classes",
     )
-    pairs = stored(similar_sets(texts, sets, shingle_words, levels, threshold), "similar_lines")
+    verify = (texts, sets, shingle_words, levels, threshold)
+    # The earliest of a crowd comes first, so whatever resembles it has an earlier match: it is settled.
+    to_earliest = stored(similar_pairs(pairs_with_earliest(sets), *verify), "similar_to_earliest")
+    settled = to_earliest.select(F.col("large").alias("set_id"), F.lit(True).alias("settled")).distinct()
+    open_sets = sets.join(settled, "set_id", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    pairs = stored(similar_pairs(candidate_pairs(open_sets, threshold), *verify), "similar_lines").union(to_earliest)
     linked = pairs.union(pairs.select("large", "small")).toDF("set_id", "other")
     others = sets.select(F.col("set_id").alias("other"), F.col("at").alias("other_at"))
     earlier = linked.join(others, "other").groupBy("set_id").agg(F.min("other_at").alias("other_at"))

@@ -59,6 +59,13 @@ def test_equals_all_pairs(spark, width, threshold):
     assert [r.text for r in sorted(got.collect())] == brute(docs, width, threshold)
 
 
+def test_crowds_of_similar_lines(spark, monkeypatch):
+    monkeypatch.setattr("tarmac.llm.lines.CROWD", 3)
+    docs = made_docs(11)
+    table = spark.createDataFrame([(i, t, "a", "b", 1) for i, t in docs], SCHEMA)
+    assert [r.text for r in sorted(drop_repeated_lines(table, shingle_words=1).collect())] == brute(docs, 1, 0.8)
+
+
 def test_null_and_repeated_ids(spark):
     line = "one two three four five six"
     rows = [(7, line), (7, line), (None, line), (9, f"{line}\nother"), (9, None)]
