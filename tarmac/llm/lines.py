@@ -284,18 +284,20 @@ def drop_repeated_lines(
     an id and a line number, such as repeated rows, don't remove that line from each other.
     """
     found = repeated_lines(docs, id_col, text_col, threshold, shingle_words)
-    text = named(text_col)
     # Aliased tables keep columns of the same name apart.
     left, right = docs.alias("docs"), found.alias("found")
     same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("found.id")) & (
         F.xxhash64(F.col(f"docs.`{text_col}`")) == F.col("found.text_hash")
     )
-    split = F.split(text, "\n", -1)
-    staying = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("found.lines"))
-    cut = F.array_join(F.transform(staying, lambda i: F.get(split, i)), "\n")
-    new = F.when(F.col("found.lines").isNull(), F.col(f"docs.`{text_col}`")).otherwise(cut)
-    columns = [new.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns]
-    return left.join(right, same, "left").select(*columns)
+    joined = left.join(right, same, "left").select(
+        F.struct("docs.*").alias("doc"),
+        F.col("found.lines").alias("gone"),
+        F.when(F.col("found.lines").isNotNull(), F.split(F.col(f"docs.`{text_col}`"), "\n", -1)).alias("lines"),
+    )
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    cut = F.array_join(F.transform(staying, lambda i: F.get("lines", i)), "\n")
+    new = F.when(F.col("gone").isNull(), F.col("doc")[text_col]).otherwise(cut)
+    return joined.select(*(new.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
