@@ -9,16 +9,15 @@ set from the start, so a line copied a million times takes part once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.grams import combine
+from tarmac.llm.grams import MIX_A, combine
 from tarmac.llm.tables import drop_stored, named, read_table, stored, text_key
 
 #: Cells of the table that tells rare shingles from common ones; fixed, so it fits any executor.
@@ -28,34 +27,74 @@ RARITY_BITS = 18
 LINE_BITS, LEVEL_BITS = 11, 5
 HASH_BITS = 64 - LINE_BITS - LEVEL_BITS
 BLOCK_LINES = (1 << LINE_BITS) - 1
+#: Bytes of text read at once; a longer line is read whole.
+BLOCK_BYTES = 1 << 16
+#: Whether a byte belongs to a word, and the number that stands for it in hashes.
+IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+BYTE_VALUES = combine(np.arange(256, dtype=np.uint64), np.ones(1, dtype=np.uint64)) * IN_WORD
 #: Sets that share a shingle are first compared with the earliest of them from this number on.
 CROWD = 32
 LINES = "id {kind}, text_hash long, line int, set_id long, size int, prefix array<long>"
 SETS = "set_id long, shingles array<long>"
 
 
-def line_blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Lines with a word, some at a time: hashes of all words, words per line, text, line in the text."""
-    words: list[bytes] = []
-    counts, of, at = [], [], []
+@lru_cache(maxsize=1)
+def place_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number for every place of a block, and their inverses; products are taken modulo 2 to the 64."""
+    numbers = int(MIX_A), pow(int(MIX_A), -1, 1 << 64)
+    return tuple(np.cumprod(np.array([1] + [number] * count, dtype=np.uint64)) for number in numbers)
+
 
-    def block():
-        hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-        return hashed, np.array(counts), np.array(of), np.array(at)
+def word_hashes(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Hash of every word of a block: a polynomial of its bytes; the white space behind it counts as zero."""
+    powers, inverses = place_powers(max(1 << len(data).bit_length(), 2 * BLOCK_BYTES))
+    values = BYTE_VALUES.take(data)
+    values *= powers[: len(data)]
+    return np.add.reduceat(values, begins) * inverses[begins]
 
+
+def _segments(texts: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+    """Texts, long ones cut at line ends: text, number of the first line, bytes."""
     for i, text in enumerate(texts):
-        for number, line in enumerate(text.split(b"\n")):
-            if not (found := line.split()):
-                continue
-            words += found
-            counts.append(len(found))
-            of.append(i)
-            at.append(number)
-            if len(counts) == BLOCK_LINES or len(words) > 200_000:
-                yield block()
-                words, counts, of, at = [], [], [], []
-    if counts:
-        yield block()
+        begin = line = 0
+        while len(text) - begin > BLOCK_BYTES and (end := text.find(b"\n", begin + BLOCK_BYTES)) >= 0:
+            yield i, line, text[begin:end]
+            line += text.count(b"\n", begin, end) + 1
+            begin = end + 1
+        yield i, line, text[begin:]
+
+
+def _read_lines(segments: list[tuple[int, int, bytes]]) -> Iterator[tuple[np.ndarray, ...]]:
+    of, at, parts = zip(*segments, strict=True)
+    data = np.frombuffer(b"\n".join(parts), dtype=np.uint8)
+    in_word = IN_WORD.take(data)
+    begins = np.flatnonzero(in_word & ~np.concatenate([[False], in_word[:-1]]))
+    if not len(begins):
+        return
+    hashes = word_hashes(data, begins)
+    line = np.searchsorted(np.flatnonzero(data == ord("\n")), begins)
+    first_words = np.flatnonzero(np.diff(line, prepend=-1))
+    line, counts = line[first_words], np.diff(first_words, append=len(begins))
+    first_lines = np.cumsum([0, *(part.count(b"\n") + 1 for part in parts[:-1])])
+    segment = np.searchsorted(first_lines, line, side="right") - 1
+    of, at = np.array(of)[segment], np.array(at)[segment] + line - first_lines[segment]
+    for begin in range(0, len(line), BLOCK_LINES):
+        some = slice(begin, begin + BLOCK_LINES)
+        low = first_words[begin]
+        yield hashes[low : low + counts[some].sum()], counts[some], of[some], at[some]
+
+
+def line_blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Lines with a word, some at a time: hashes of all words, words per line, text, line in the text."""
+    held, size = [], 0
+    for segment in _segments(texts):
+        held.append(segment)
+        size += len(segment[2])
+        if size >= BLOCK_BYTES:
+            yield from _read_lines(held)
+            held, size = [], 0
+    if held:
+        yield from _read_lines(held)
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +210,19 @@ def _rarity(texts: DataFrame, width: int) -> np.ndarray:
     return levels
 
 
-def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """(shingle, set_id, size, i, crowd) for every prefix shingle that two or more sets have; ``i`` is its place.
+
+    Most shingles occur once and go here. A crowd is ``CROWD`` or more sets with a common shingle,
+    such as the variants of one line in thousands of near copies.
+    """
+    members = sets.select("set_id", "size", F.posexplode("prefix").alias("i", "shingle"))
+    groups = stored(members.groupBy("shingle").count().where("count > 1"), "shared_shingles")
+    crowd = (F.col("count") >= CROWD).alias("crowd")
+    return stored(members.join(groups, "shingle").select("shingle", "set_id", "size", "i", crowd), "shared_by_lines")
+
+
+def candidate_pairs(members: DataFrame, threshold: float, settled: Column | None = None) -> DataFrame:
     """Pairs (small, large) of sets that pass the prefix, positional and length filters.
 
     ``small`` has the smaller size, or on a tie the smaller identity. An overlap good enough for the
@@ -183,9 +234,13 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     def need(size: Column) -> Column:
         return F.ceil(both * size - F.lit(1e-9))
 
-    first = F.slice("prefix", 1, F.greatest(F.lit(1), F.col("size") - need(2 * F.col("size")) + 1).cast("int"))
-    small = sets.select(F.col("set_id").alias("small"), F.col("size").alias("n"), F.col("settled").alias("a"), F.posexplode(first).alias("i", "shingle"))
-    large = sets.select(F.col("set_id").alias("large"), F.col("size").alias("m"), F.col("settled").alias("b"), F.posexplode("prefix").alias("j", "shingle"))
+    def side(name: str, size: str, place: str, done: str) -> list[Column]:
+        columns = {name: F.col("set_id"), size: F.col("size"), place: F.col("i"), done: F.lit(False) if settled is None else settled}
+        return [F.col("shingle"), *(column.alias(new) for new, column in columns.items())]
+
+    first = F.greatest(F.lit(1), F.col("size") - need(2 * F.col("size")) + 1)
+    small = members.where(F.col("i") < first).select(side("small", "n", "i", "a"))
+    large = members.select(side("large", "m", "j", "b"))
     n, m = F.col("n"), F.col("m")
     passed = (
         ((n < m) | (n == m) & (F.col("small") < F.col("large")))
@@ -196,28 +251,20 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return small.join(large, "shingle").where(passed).select("small", "large").distinct()
 
 
-def pairs_with_earliest(sets: DataFrame) -> DataFrame:
+def pairs_with_earliest(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (small, large) of each set with the earliest set of every crowd it is in.
 
-    A crowd is ``CROWD`` or more sets with a common shingle in their prefixes, such as the variants
-    of one line in thousands of near copies. Most of them resemble the earliest, and are settled
-    without a comparison among themselves.
+    Most of a crowd resemble the earliest, and are settled without a comparison among themselves.
     """
-    members = sets.select("set_id", F.explode("prefix").alias("shingle"))
-    crowds = stored(members.groupBy("shingle").count().where(F.col("count") >= CROWD).select("shingle"), "crowds")
-    crowded = stored(members.join(crowds, "shingle"), "crowded_lines")
-    dated = crowded.join(sets.select("set_id", "at"), "set_id")
+    dated = crowded.select("shingle", "set_id").join(sets.select("set_id", "at"), "set_id")
     earliest = dated.groupBy("shingle").agg(F.min(F.struct("at", "set_id")).alias("first"))
     earliest = stored(earliest.select("shingle", F.col("first.set_id").alias("small")), "earliest_lines")
     pairs = crowded.withColumnRenamed("set_id", "large").join(earliest, "shingle").where("small <> large")
     return pairs.select("small", "large").distinct()
 
 
-def similar_pairs(
-    pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, levels: np.ndarray, threshold: float
-) -> DataFrame:
-    """Those of the pairs (small, large) that have a Jaccard similarity of ``threshold`` or more."""
-    pairs = stored(pairs, "line_pairs")
+def whole_sets(pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
+    """(set_id, shingles) of every set in the pairs, read from the text where it occurs first."""
     ids = pairs.select(F.col("small").alias("set_id")).union(pairs.select("large")).distinct()
     wanted = (
         sets.join(ids, "set_id")
@@ -227,11 +274,15 @@ def similar_pairs(
     )
     same = texts["id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["text_hash"])
     whole = texts.join(wanted, same).select(texts["text"], "wanted").mapInArrow(set_rows(width, levels), SETS)
-    whole = stored(whole.dropDuplicates(["set_id"]), "line_sets")
+    return stored(whole.dropDuplicates(["set_id"]), "line_sets")
+
+
+def similar_pairs(pairs: DataFrame, whole: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs that have a Jaccard similarity of ``threshold`` or more."""
     joined = pairs.join(whole.toDF("small", "a"), "small").join(whole.toDF("large", "b"), "large")
     shared = F.size(F.array_intersect("a", "b"))
     similar = shared >= threshold * (F.size("a") + F.size("b") - shared) - F.lit(1e-9)
-    return joined.where(similar).select("small", "large")
+    return joined.where(similar).drop("a", "b")
 
 
 def repeated_lines(
@@ -251,12 +302,20 @@ def repeated_lines(
         ),
         "line_classes",
     )
-    verify = (texts, sets, shingle_words, levels, threshold)
-    # The earliest of a crowd comes first, so whatever resembles it has an earlier match: it is settled.
-    to_earliest = stored(similar_pairs(pairs_with_earliest(sets), *verify), "similar_to_earliest")
-    settled = to_earliest.select(F.col("large").alias("set_id"), F.lit(True).alias("settled")).distinct()
-    open_sets = sets.join(settled, "set_id", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
-    pairs = stored(similar_pairs(candidate_pairs(open_sets, threshold), *verify), "similar_lines").union(to_earliest)
+    members = shared_shingles(sets)
+    crowded = members.where("crowd")
+    few = candidate_pairs(members.where("not crowd"), threshold).withColumn("to_earliest", F.lit(False))
+    pairs = few.union(pairs_with_earliest(crowded, sets).withColumn("to_earliest", F.lit(True)))
+    pairs = stored(pairs, "line_pairs")
+    # Every set of a crowd is in a pair with the earliest or is itself the earliest.
+    whole = whole_sets(pairs, texts, sets, shingle_words, levels)
+    similar = stored(similar_pairs(pairs, whole, threshold), "similar_lines")
+    # Whatever resembles the earliest of its crowd has an earlier match: it is settled.
+    settled = similar.where("to_earliest").select(F.col("large").alias("set_id"), F.lit(True).alias("settled")).distinct()
+    open_sets = crowded.join(settled, "set_id", "left")
+    rest = candidate_pairs(open_sets, threshold, F.coalesce("settled", F.lit(False)))
+    rest = stored(similar_pairs(rest, whole, threshold), "similar_in_crowds")
+    pairs = similar.select("small", "large").union(rest.select("small", "large"))
     linked = pairs.union(pairs.select("large", "small")).toDF("set_id", "other")
     others = sets.select(F.col("set_id").alias("other"), F.col("at").alias("other_at"))
     earlier = linked.join(others, "other").groupBy("set_id").agg(F.min("other_at").alias("other_at"))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm.lines import drop_repeated_lines
+from tarmac.llm.lines import drop_repeated_lines, line_blocks
 
 SCHEMA = "doc_id long, text string, lines string, found string, set_id int"
 
@@ -82,3 +82,18 @@ def test_documents(spark, small_root):
     want = brute([(r.doc_id, r.text) for r in rows], 5, 0.8)
     assert [got[r.doc_id] for r in rows] == want
     assert want != [r.text for r in rows]
+
+
+def test_long_texts_are_read_in_blocks(monkeypatch):
+    monkeypatch.setattr("tarmac.llm.lines.BLOCK_BYTES", 16)
+    texts = [b"", b"a b\n\n c  d e\n" * 9, b"\n" * 40 + b"x" * 50 + b" y", b" ", b"x" * 50 + b"\x0by"]
+    found = [
+        (int(of), int(at), words.tolist()[end - count : end])
+        for words, counts, texts_of, lines_at in line_blocks(texts)
+        for of, at, count, end in zip(texts_of, lines_at, counts.tolist(), counts.cumsum().tolist(), strict=True)
+    ]
+    want = [(i, n, line.split()) for i, t in enumerate(texts) for n, line in enumerate(t.split(b"\n")) if line.split()]
+    assert [(i, n, len(words)) for i, n, words in found] == [(i, n, len(words)) for i, n, words in want]
+    hashes = {word: h for (*_, own), (*_, words) in zip(found, want, strict=True) for h, word in zip(own, words, strict=True)}
+    assert len(set(hashes.values())) == len(hashes) == 7
+    assert all([hashes[w] for w in words] == own for (*_, own), (*_, words) in zip(found, want, strict=True))
