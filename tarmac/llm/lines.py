@@ -126,10 +126,17 @@ def rarity_rows(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+        held, size = [], 0
         for batch in batches:
             for words, per_line, _, _ in line_blocks(_texts(batch)):
                 hashes, _ = shingle_hashes(words, per_line, width)
-                counts += np.bincount((hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(counts))
+                held.append((hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int32))
+                size += len(hashes)
+                if size > 4 * len(counts):
+                    counts += np.bincount(np.concatenate(held), minlength=len(counts))
+                    held, size = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=len(counts))
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "count"])
 
@@ -190,11 +197,14 @@ def set_rows(width: int, levels: np.ndarray):
         for batch in batches:
             asked = [{x["line"]: x["set_id"] for x in wanted} for wanted in batch.column("wanted").to_pylist()]
             for words, counts, of, at in line_blocks(_texts(batch)):
-                shingles, sizes = ordered_sets(words, counts, width, levels)
-                ids = [asked[text].get(line) for text, line in zip(of.tolist(), at.tolist(), strict=True)]
-                rows = np.array([i for i, set_id in enumerate(ids) if set_id is not None], dtype=np.int64)
+                found = [asked[text].get(line) for text, line in zip(of.tolist(), at.tolist(), strict=True)]
+                ids = [set_id for set_id in found if set_id is not None]
+                if not ids:
+                    continue
+                chosen = np.array([set_id is not None for set_id in found])
+                shingles, sizes = ordered_sets(words[np.repeat(chosen, counts)], counts[chosen], width, levels)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[i] for i in rows], pa.int64()), _lists(shingles, sizes).take(pa.array(rows))],
+                    [pa.array(ids, pa.int64()), _lists(shingles, sizes)],
                     names=["set_id", "shingles"],
                 )
 
@@ -362,5 +372,5 @@ def drop_repeated_lines(
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that nearly equal an earlier line of the corpus."""
     docs = read_table(spark, root, "documents")
-    lines = F.size(F.split("text", "\n", -1))
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     return drop_repeated_lines(docs.select("doc_id", "text")).withColumn("n_lines", lines)
