@@ -21,7 +21,10 @@ DEFAULT_MIN_TURN = 30
 # Order of legs within an aircraft-day (NULLs last). The remaining record columns
 # follow as tie-breakers so that the numbering is the same on every run.
 LEG_ORDER = ["CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest", "DepTime", "ArrDelay"]
-TIE_ORDER = [c for c in tables.FLIGHT_RECORD_KEY if c not in LEG_ORDER]
+TIE_ORDER = tables.CAUSE_COLUMNS + [
+    c for c in tables.FLIGHT_RECORD_KEY if c not in LEG_ORDER + tables.CAUSE_COLUMNS
+]
+CAUSE_NAMES = dict(zip(tables.CAUSE_COLUMNS, ["carrier", "weather", "nas", "security", "late_aircraft"]))
 
 
 def distinct_records(flights: DataFrame) -> DataFrame:
@@ -106,6 +109,24 @@ def late_aircraft_chains(flights: DataFrame) -> DataFrame:
     )
 
 
+def ripple_root_causes(flights: DataFrame) -> DataFrame:
+    """Delay passed on by late aircraft, by the airport and cause of the leg where it began.
+
+    ``cause`` is the delay column with most minutes on that leg (the first of them on a tie), or
+    ``none``. ``spread_minutes`` are the late-aircraft minutes of all legs hit from there.
+    """
+    most = F.greatest(*tables.CAUSE_COLUMNS)
+    cause = F.coalesce(*(F.when((most > 0) & (F.col(c) == most), name) for c, name in CAUSE_NAMES.items()), F.lit("none"))
+    runs = _chained(flights).withColumn("cause", cause).groupBy("Tail_Number", "FlightDate", "chain").agg(
+        F.min(F.struct("leg", "Origin", "cause")).alias("root"),
+        F.count_if("hit").alias("legs_hit"),
+        F.sum(F.when(F.col("hit"), F.col("LateAircraftDelay"))).alias("minutes"),
+    )
+    return runs.where(F.col("legs_hit") > 0).groupBy("root.Origin", "root.cause").agg(
+        F.count(F.lit(1)).alias("roots"), F.sum("legs_hit").alias("hit_legs"), F.sum("minutes").alias("spread_minutes")
+    )
+
+
 def propagation_effect(flights: DataFrame, min_turn: int = DEFAULT_MIN_TURN) -> DataFrame:
     """How an inbound delay spreads along a rotation, and what would stop it.
 
@@ -178,6 +199,10 @@ def run_late_aircraft_chains(spark: SparkSession, root: str) -> DataFrame:
     return late_aircraft_chains(tables.flights(spark, root))
 
 
+def run_ripple_root_causes(spark: SparkSession, root: str) -> DataFrame:
+    return ripple_root_causes(tables.flights(spark, root))
+
+
 def run_propagation_effect(spark: SparkSession, root: str) -> DataFrame:
     return propagation_effect(tables.flights(spark, root))
 
@@ -225,6 +250,27 @@ FROM c GROUP BY Tail_Number, FlightDate, chain
 HAVING count(*) FILTER (WHERE hit) > 0
 """
 
+_MOST_SQL = f"greatest({', '.join(tables.CAUSE_COLUMNS)})"
+_CAUSE_SQL = " ".join(f"WHEN {_MOST_SQL} > 0 AND {c} = {_MOST_SQL} THEN '{name}'" for c, name in CAUSE_NAMES.items())
+
+RIPPLE_ROOT_CAUSES_SQL = f"""
+{_LEGS_SQL},
+h AS (
+  SELECT *, coalesce(leg > 1 AND prev_dest = Origin AND LateAircraftDelay > 0, false) AS hit,
+         CASE {_CAUSE_SQL} ELSE 'none' END AS cause
+  FROM l
+), spread AS (
+  SELECT LateAircraftDelay AS minutes,
+         (SELECT max(r.leg) FROM h r WHERE r.Tail_Number = h.Tail_Number AND r.FlightDate = h.FlightDate
+            AND r.leg < h.leg AND NOT r.hit) AS root_leg, Tail_Number, FlightDate
+  FROM h WHERE hit
+)
+SELECT r.Origin, r.cause, count(DISTINCT (r.Tail_Number, r.FlightDate, r.leg)) AS roots,
+       count(*) AS hit_legs, sum(minutes) AS spread_minutes
+FROM spread s JOIN h r ON r.Tail_Number = s.Tail_Number AND r.FlightDate = s.FlightDate AND r.leg = s.root_leg
+GROUP BY r.Origin, r.cause
+"""
+
 PROPAGATION_BY_AIRPORT_SQL = f"""
 {_LEGS_SQL}
 SELECT Origin, Year, Month, count(*) AS connected_legs,
