@@ -41,6 +41,12 @@ def test_copies_and_rewritten_questions(spark):
     ]
 
 
+def test_other_letter_case(spark):
+    docs = [(1, f"BEFORE. {QUESTION.upper()} AFTER"), (2, QUESTION.lower()), (3, QUESTION.title().replace("12", "15"))]
+    assert found(spark, docs, [(10, QUESTION)]) == [(1, 10, False), (2, 10, False), (3, 10, True)]
+    assert found(spark, docs[1:2], [(10, QUESTION.upper())]) == [(2, 10, False)]
+
+
 def test_repeated_rows_and_empty_tables(spark):
     assert found(spark, [(1, QUESTION), (1, QUESTION)], [(10, QUESTION), (10, QUESTION)]) == [(1, 10, False)]
     assert found(spark, [(1, QUESTION)], []) == []
