@@ -1,10 +1,10 @@
 """Finding benchmark questions in a corpus, also with other numbers, names or units filled in.
 
 Texts become templates in two ways. Both put typed placeholders (slots) for numbers and units. One
-compares all words without regard to letter case; the other puts one more slot for every
-capitalised word. Windows of template tokens are hashed
+compares all words without regard to letter case; the other puts one more slot for every run of
+capitalised words, so that a name may have any number of words. Windows of template tokens are hashed
 and joined. A shared window counts only if its slots are filled consistently: each value of the
-question always stands for the same value of the document, and different values for different ones.
+question always stands for the same value of the document.
 """
 
 from __future__ import annotations
@@ -80,7 +80,8 @@ def template_windows(words: list[str], coded: np.ndarray, names: bool, sizes: li
     starts = np.arange(len(words) + 1)
     if names:
         capital = coded != folded
-        folded = np.where(capital, np.uint64(NAME), folded)
+        starts = np.flatnonzero(np.concatenate([[True], ~(capital[1:] & capital[:-1]), [True]]))
+        folded = np.where(capital, np.uint64(NAME), folded)[starts[:-1]]
     before = np.concatenate([[0], np.cumsum(folded < SLOTS)])
     found = []
     for size, hashes in window_hashes(folded, sizes, int(names)):
@@ -118,7 +119,9 @@ def window_rows(sizes: dict[bool, list[int]], own_size: int | None, sieve: np.nd
                 for names in (False, True):
                     wanted = sizes[names]
                     if own_size:
-                        wanted = [min(own_size, len(words))]
+                        capital = coded & np.uint64(CAPITAL) > 0
+                        merged = int((capital[1:] & capital[:-1]).sum()) if names else 0
+                        wanted = [min(own_size, len(words) - merged)]
                     windows, starts, template = template_windows(words, coded, names, wanted)
                     for size, at, found in windows:
                         if sieve is not None:
@@ -230,11 +233,11 @@ def _holds(pair: Column, value: Column) -> Column:
 
 
 def _consistent() -> Column:
-    """Whether equal values of the question are equal in the document, and different ones different."""
+    """Whether equal values of the question are equal in the document."""
 
     def agree(a: Column, b: Column) -> Column:
         shared = F.arrays_overlap(F.split(a["doc"], " "), F.split(b["doc"], " "))
-        return F.when(a["item"] != b["item"], a["doc"] != b["doc"]).otherwise(_holds(a, b["doc"]) | _holds(b, a["doc"]) | (a["edge"] & b["edge"] & shared))
+        return (a["item"] != b["item"]) | _holds(a, b["doc"]) | _holds(b, a["doc"]) | (a["edge"] & b["edge"] & shared)
 
     return F.forall("pairs", lambda a: F.forall("pairs", lambda b: agree(a, b)))
 

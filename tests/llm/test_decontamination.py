@@ -47,6 +47,16 @@ def test_other_letter_case(spark):
     assert found(spark, docs[1:2], [(10, QUESTION.upper())]) == [(2, 10, False)]
 
 
+def test_longer_names_and_values_that_became_equal(spark):
+    short = "Yesterday morning our neighbour Tom bought 3 apples and 5 pears at the market."
+    docs = [
+        (1, "It says: " + short.replace("Tom", "Mary Ann")),
+        (2, short.replace("3", "4").replace("5", "4")),
+        (3, "Then " + QUESTION.replace("Anna", "Mary Ann").replace("12", "9")),
+    ]
+    assert found(spark, docs, [(10, QUESTION), (11, short)]) == [(1, 11, True), (2, 11, True), (3, 10, True)]
+
+
 def test_repeated_rows_and_empty_tables(spark):
     assert found(spark, [(1, QUESTION), (1, QUESTION)], [(10, QUESTION), (10, QUESTION)]) == [(1, 10, False)]
     assert found(spark, [(1, QUESTION)], []) == []
