@@ -35,6 +35,35 @@ def test_notices_and_texts(spark):
     ]
 
 
+def test_comment_blocks_and_other_licences(spark):
+    header = (
+        'Copyright 2020 A. Person\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in '
+        "compliance with the License.\nYou may obtain a copy of the License at\n{}    http://www.apache.org/licenses/LICENSE-2.0\n\n"
+        + textwrap.fill(SENTENCES["apache-warranty"], 60) + ".\n"
+    )
+    gnu = (
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version."
+    )
+    texts = [
+        (10, textwrap.indent(header.format("\n"), "# ", lambda line: True)),
+        (11, "/*\n" + textwrap.indent(header.format(""), " * ", lambda line: True) + " */"),
+        (12, "The MIT License"),
+        (13, "// SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0)\nint x;"),
+        (14, gnu),
+        (15, "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy"),
+        (16, "(c) A. Person. All Rights Reserved"),
+        (17, f"{SENTENCES['isc-grant']}.\n\n{SENTENCES['isc-warranty']}."),
+        (18, "Licensed under CC0 1.0.\n"),
+        (19, SENTENCES["unlicense-domain"] + "."),
+    ]
+    assert found(spark, texts) == [
+        (10, "Apache-2.0", "header"), (11, "Apache-2.0", "header"), (12, "MIT", "name"), (13, "GPL-2.0", "identifier"),
+        (13, "MIT", "identifier"), (14, "LGPL-2.1", "notice"), (15, "MPL-2.0", "header"), (16, "all rights reserved", "notice"),
+        (17, "ISC", "text"), (18, "CC0-1.0", "notice"), (19, "Unlicense", "notice"),
+    ]
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     line = "Released under the MIT License."
     assert found(spark, [(1, line), (1, line), (None, line)]) == [(1, "MIT", "notice"), (None, "MIT", "notice")]
@@ -44,6 +73,6 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
 def test_documents(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     lines = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "Licensed under CC BY-NC 4.0.",
-             "This work is licensed under the GNU General Public License, version 3."]
+             "This work is licensed under the GNU General Public License, version 3.", "All rights reserved."]
     want = docs.where(F.arrays_overlap(F.split("text", "\n"), F.array(*map(F.lit, lines))))
     assert {r.id for r in find_licences(docs).collect()} == {r.doc_id for r in want.collect()}
