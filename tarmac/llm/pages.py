@@ -26,6 +26,8 @@ MARKUP = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^"'>]|"[^"]*"|'[^']*')*+|[^>]*)>""",
     re.DOTALL | re.IGNORECASE,
 )
+#: Names that say what is beside an element, not what it is.
+BESIDE = re.compile(r"(?<!\S)(?:has|with|no|without)-\S+", re.IGNORECASE)
 #: What a class, id or role says.
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,13 +50,14 @@ NO_TEXT_NAMES = set(
 class Element:
     """An element of a page: where it begins and ends, and what surrounds it."""
 
-    __slots__ = ("tag", "words", "parent", "begin", "end", "main")
+    __slots__ = ("tag", "words", "parent", "begin", "end", "main", "holds_main")
 
     def __init__(self, tag: str, attributes: str, parent: int, begin: int, main: bool):
         names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found)))
         self.tag, self.parent, self.begin, self.end = tag, parent, begin, -1
-        self.words = set(re.split(r"[^a-z]+", names.lower()))
-        self.main = main or tag in ("article", "main") and not self.words & NO_TEXT_NAMES
+        self.words = set(re.split(r"[^a-z]+", BESIDE.sub("", names).lower()))
+        self.holds_main = tag == "main" or tag == "article" and not self.words & NO_TEXT_NAMES
+        self.main = main or self.holds_main
 
 
 def read_page(page: str) -> tuple[list[Element], list[tuple[int, int, int]]]:
@@ -97,6 +100,10 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, int, int]]]:
                 parent = open_elements[-1]
                 open_elements.append(len(elements))
                 elements.append(Element(tag, found["attributes"], parent, found.start(), elements[parent].main))
+                if elements[-1].holds_main:
+                    while parent >= 0 and not elements[parent].holds_main:
+                        elements[parent].holds_main = True
+                        parent = elements[parent].parent
         if tag in BLOCKS or tag == "br":
             pieces.append((-1, int(tag in BLOCKS), open_elements[-1]))
     if at < len(page):
@@ -120,8 +127,8 @@ def main_text(page: str, template: set[int]) -> str:
     gone = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         site_header = e.tag == "header" and not e.main
-        gone[i] = gone[e.parent] or e.tag in NO_TEXT_TAGS or site_header or hashes[i] in template
-        gone[i] = gone[i] or e.tag not in ("html", "body") and bool(e.words & NO_TEXT_NAMES)
+        gone[i] = gone[e.parent] or e.tag in NO_TEXT_TAGS and not (e.tag == "form" and e.holds_main) or site_header or hashes[i] in template
+        gone[i] = gone[i] or e.tag not in ("html", "body") and not e.holds_main and bool(e.words & NO_TEXT_NAMES)
     only_main = any(e.main and not gone[i] for i, e in enumerate(elements))
     blocks: list[list[str]] = [[]]
     for begin, end, element in pieces:

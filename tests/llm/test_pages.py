@@ -39,6 +39,13 @@ def test_site_template_is_found_per_host(spark):
     assert extract_text(pages.where(F.lit(False))).count() == 0
 
 
+def test_wrappers_with_listed_names_keep_the_article():
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='layout has-sidebar'", "form id='search'"):
+        for tag in ("main", "article", "article class='has-sidebar'"):
+            page = f"<body><{wrapper}><{tag}><p>Story</p></{tag.split()[0]}><div class='sidebar'>Side</div></{wrapper.split()[0]}></body>"
+            assert main_text(page, set()) == "Story"
+
+
 def test_pages_table(spark, small_root):
     pages = spark.read.parquet(f"{small_root}/pages.parquet")
     for row in extract_text(pages).join(pages.withColumnRenamed("page_id", "id"), "id").collect():
