@@ -113,9 +113,9 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, int, int]]]:
 
 
 def subtree_hashes(page: str, elements: list[Element]) -> list[int]:
-    """Hash of every element's markup, as a signed number; 0 for the page itself and for main text."""
+    """Hash of every element's markup, as a signed number; 0 for the page itself, for main text and for what holds it."""
     return [
-        0 if not i or e.main or e.tag in ("html", "body") else xxhash.xxh64_intdigest(page[e.begin : e.end]) - (1 << 63)
+        0 if not i or e.main or e.holds_main or e.tag in ("html", "body") else xxhash.xxh64_intdigest(page[e.begin : e.end]) - (1 << 63)
         for i, e in enumerate(elements)
     ]
 
@@ -123,7 +123,11 @@ def subtree_hashes(page: str, elements: list[Element]) -> list[int]:
 def main_text(page: str, template: set[int]) -> str:
     """Text of the article, or of what is left of the page where there is none; blocks are two line ends apart."""
     elements, pieces = read_page(page)
-    hashes = subtree_hashes(page, elements) if template else [0] * len(elements)
+    return kept_text(page, elements, pieces, subtree_hashes(page, elements) if template else [0] * len(elements), template)
+
+
+def kept_text(page: str, elements: list[Element], pieces: list[tuple[int, int, int]], hashes: list[int], template: set[int]) -> str:
+    """The same for a page already read."""
     gone = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         site_header = e.tag == "header" and not e.main
@@ -145,14 +149,18 @@ def main_text(page: str, template: set[int]) -> str:
 
 def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, hashes = [], []
+        rows, hashes, contents = [], [], []
         for i, page in enumerate(batch.column("html")):
             if page := page.as_py():
-                found = set(subtree_hashes(page, read_page(page)[0])) - {0}
+                elements, pieces = read_page(page)
+                every = subtree_hashes(page, elements)
+                found = set(every) - {0}
                 rows += [i] * len(found)
                 hashes += found
+                contents += [xxhash.xxh64_intdigest(kept_text(page, elements, pieces, every, set())) - (1 << 63)] * len(found)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("host").take(pa.array(rows, pa.int64())), pa.array(hashes, pa.int64())], names=["host", "subtree"]
+            [batch.column("host").take(pa.array(rows, pa.int64())), pa.array(hashes, pa.int64()), pa.array(contents, pa.int64())],
+            names=["host", "subtree", "content"],
         )
 
 
@@ -166,10 +174,11 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
     """(host, template): hashes of the subtrees found on many pages of a host.
 
     A page has a share of ``min_share`` or more in each, so there are at most 1 / ``min_share`` times
-    as many as a page has elements, however many pages the host has.
+    as many as a page has elements, however many pages the host has. Pages with the same text count once.
     """
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = stored(pages.mapInArrow(_hash_rows, "host string, subtree long").groupBy("host", "subtree").count(), "subtrees")
+    found = stored(pages.mapInArrow(_hash_rows, "host string, subtree long, content long"), "subtrees")
+    sizes = found.groupBy("host").agg(F.count_distinct("content").alias("pages"))
+    counts = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("count"))
     common = counts.where(F.col("count") >= min_pages).join(sizes, "host").where(F.col("count") >= min_share * F.col("pages"))
     return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 

@@ -46,6 +46,13 @@ def test_wrappers_with_listed_names_keep_the_article():
             assert main_text(page, set()) == "Story"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    rows = [(i, f"http://a.example/?{i}", "<body><div><article><p>Story</p></article></div></body>") for i in range(12)]
+    rows += [(20 + i, f"http://b.example/?{i}", "<body><div><p>Other story</p></div></body>") for i in range(12)]
+    pages = spark.createDataFrame([(*r, "t", 1) for r in rows], SCHEMA)
+    assert {r.text for r in extract_text(pages).collect()} == {"Story", "Other story"}
+
+
 def test_pages_table(spark, small_root):
     pages = spark.read.parquet(f"{small_root}/pages.parquet")
     for row in extract_text(pages).join(pages.withColumnRenamed("page_id", "id"), "id").collect():
