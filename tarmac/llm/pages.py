@@ -1,7 +1,7 @@
 """Main text of web pages, without the site's template.
 
-Every element subtree outside the article is hashed. Subtrees that recur on many pages of a host are
-its template and are deleted; so are elements whose tag or name says that they hold no main text.
+Element subtrees are hashed, inside the article only small blocks. Subtrees that recur on many pages of
+a host are its template and are deleted; so are elements whose tag or name says that they hold no main text.
 """
 
 from __future__ import annotations
@@ -46,6 +46,11 @@ NO_TEXT_NAMES = set(
     "share sharing sidebar social sponsored subscribe toolbar widget complementary contentinfo".split()
 )
 
+#: Elements inside an article that can be a notice of the site. Headings, items and cells recur in main text.
+NOTICE_TAGS = set("address aside blockquote details div dl fieldset figure ol p section table ul".split())
+#: A block of so many words that recurs is the site's; fewer words also recur by chance.
+LONG = 5
+
 
 class Element:
     """An element of a page: where it begins and ends, and what surrounds it."""
@@ -112,18 +117,31 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, int, int]]]:
     return elements, pieces
 
 
-def subtree_hashes(page: str, elements: list[Element]) -> list[int]:
-    """Hash of every element's markup, as a signed number; 0 for the page itself, for main text and for what holds it."""
-    return [
-        0 if not i or e.main or e.holds_main or e.tag in ("html", "body") else xxhash.xxh64_intdigest(page[e.begin : e.end]) - (1 << 63)
-        for i, e in enumerate(elements)
-    ]
+def subtree_hashes(page: str, elements: list[Element], pieces: list[tuple[int, int, int]]) -> list[int]:
+    """Hash of every element's markup; 0 for the page itself, what holds an article, and most main text.
+
+    Of main text, blocks of ``LONG`` words up to half of the text have one. Hashes are signed, and odd
+    for elements of ``LONG`` words or more.
+    """
+    words = [0] * len(elements)
+    for begin, end, element in pieces:
+        if begin >= 0:
+            words[element] += len(page[begin:end].split())
+    total = sum(n for n, e in zip(words, elements, strict=True) if e.main)
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i].parent] += words[i]
+    hashes = [0] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        notice = e.tag in NOTICE_TAGS and LONG <= words[i] <= total / 2
+        if not e.holds_main and e.tag not in ("html", "body") and (notice or not e.main):
+            hashes[i] = (xxhash.xxh64_intdigest(page[e.begin : e.end]) & ~1 | (words[i] >= LONG)) - (1 << 63)
+    return hashes
 
 
 def main_text(page: str, template: set[int]) -> str:
     """Text of the article, or of what is left of the page where there is none; blocks are two line ends apart."""
     elements, pieces = read_page(page)
-    return kept_text(page, elements, pieces, subtree_hashes(page, elements) if template else [0] * len(elements), template)
+    return kept_text(page, elements, pieces, subtree_hashes(page, elements, pieces) if template else [0] * len(elements), template)
 
 
 def kept_text(page: str, elements: list[Element], pieces: list[tuple[int, int, int]], hashes: list[int], template: set[int]) -> str:
@@ -153,14 +171,14 @@ def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, page in enumerate(batch.column("html")):
             if page := page.as_py():
                 elements, pieces = read_page(page)
-                every = subtree_hashes(page, elements)
+                every = subtree_hashes(page, elements, pieces)
                 found = set(every) - {0}
                 rows += [i] * len(found)
                 hashes += found
                 contents += [xxhash.xxh64_intdigest(kept_text(page, elements, pieces, every, set())) - (1 << 63)] * len(found)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("host").take(pa.array(rows, pa.int64())), pa.array(hashes, pa.int64()), pa.array(contents, pa.int64())],
-            names=["host", "subtree", "content"],
+            [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("host", "page")), pa.array(hashes, pa.int64()), pa.array(contents, pa.int64())],
+            names=["host", "page", "subtree", "content"],
         )
 
 
@@ -170,17 +188,18 @@ def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
     return pa.array([main_text(page.as_py() or "", set(template.as_py() or ())) for page, template in rows], pa.string())
 
 
-def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """(host, template): hashes of the subtrees found on many pages of a host.
+def page_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """(host, page, template): for each page, hashes of its subtrees that are found on many pages of the host.
 
-    A page has a share of ``min_share`` or more in each, so there are at most 1 / ``min_share`` times
-    as many as a page has elements, however many pages the host has. Pages with the same text count once.
+    A list is never longer than its page has elements, however many templates the host has. Pages with
+    the same text count once.
     """
-    found = stored(pages.mapInArrow(_hash_rows, "host string, subtree long, content long"), "subtrees")
+    found = stored(pages.mapInArrow(_hash_rows, "host string, page long, subtree long, content long"), "subtrees")
     sizes = found.groupBy("host").agg(F.count_distinct("content").alias("pages"))
-    counts = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("count"))
-    common = counts.where(F.col("count") >= min_pages).join(sizes, "host").where(F.col("count") >= min_share * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    counts = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("count")).where(F.col("count") >= min_pages)
+    usual = (F.col("subtree").bitwiseAND(1) == 1) | (F.col("count") >= min_share * F.col("pages"))
+    common = counts.join(sizes, "host").where(usual).select("host", "subtree")
+    return found.join(common, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_text(
@@ -193,16 +212,17 @@ def extract_text(
 ) -> DataFrame:
     """(id, url, text) of every row, text being the main text of the page.
 
-    A subtree outside articles belongs to a host's template when it is on ``min_pages`` pages and on
-    ``min_share`` of them. White space inside a block becomes one blank, blocks are joined by two
+    A subtree belongs to a host's template when it is on ``min_pages`` pages with different texts; one of
+    few words must also be on ``min_share`` of them, and inside an article it never does. White space inside a block becomes one blank, blocks are joined by two
     line ends, character references are decoded. Null and empty pages give an empty text; pages
     without a readable host share one template; ids may be null or repeated; other columns are not
     read; an empty table gives none.
     """
     host = F.coalesce(F.lower(F.regexp_extract(named(url_col), r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
     read = pages.select(named(id_col).alias("id"), named(url_col).alias("url"), named(html_col).alias("html"), host.alias("host"))
-    templates = site_templates(read.select("host", "html"), min_pages, min_share)
-    return read.join(templates, "host", "left").select("id", "url", _main_texts("html", "template").alias("text"))
+    read = read.withColumn("page", F.xxhash64("html"))
+    templates = page_templates(read.select("host", "page", "html"), min_pages, min_share)
+    return read.join(templates, ["host", "page"], "left").select("id", "url", _main_texts("html", "template").alias("text"))
 
 
 def run_main_text(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,17 @@ def test_copies_of_a_page_are_no_template(spark):
     assert {r.text for r in extract_text(pages).collect()} == {"Story", "Other story"}
 
 
+def test_notices_inside_articles_and_on_few_pages_of_a_large_host(spark):
+    notice = "<div class='x1'><p>Read our new book about the sea</p></div>"
+    story = "<h2>Summary</h2><p>Story {0} is about a ship that sailed {0} days and came home</p>"
+    rows = [(i, f"http://a.example/{i}", f"<article>{story.format(i)}{notice if i < 12 else ''}</article>") for i in range(60)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<div>{story.format(i)}</div>{notice if i < 12 else ''}") for i in range(60)]
+    pages = spark.createDataFrame([(*r, "t", 1) for r in rows], SCHEMA)
+    got = {r.id: r.text for r in extract_text(pages).collect()}
+    assert all("book" not in text and f"Story {i % 100} " in text for i, text in got.items())
+    assert all(got[i].startswith("Summary") for i in range(60))
+
+
 def test_pages_table(spark, small_root):
     pages = spark.read.parquet(f"{small_root}/pages.parquet")
     for row in extract_text(pages).join(pages.withColumnRenamed("page_id", "id"), "id").collect():
