@@ -18,7 +18,7 @@ from tarmac.llm.tables import named, read_table, stored
 WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Measures with a usual range, and how far beyond it a text may always go.
-TOLERANCES = {"symbols_per_word": 0.2, "word_length": 2.0, "repeated_lines": 0.3, "repeated_words": 0.3}
+TOLERANCES = {"symbols_per_word": 0.2, "word_length": 1.0, "repeated_lines": 0.3, "repeated_words": 0.2}
 #: Measures that can also be too low.
 TWO_SIDED = ("word_length",)
 
@@ -40,7 +40,7 @@ def window_hashes(words: Column, window: int) -> Column:
 
 
 def measured(docs: DataFrame, id_col: str, text_col: str, group_cols: list[str], window: int = 8) -> DataFrame:
-    """Counts of every text: n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
+    """Counts of every text: n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words.
 
     A word repeats when it lies in a window of ``window`` words that occurs twice or more in its
     text. Only texts with such a window go through the search for its places.
@@ -51,10 +51,10 @@ def measured(docs: DataFrame, id_col: str, text_col: str, group_cols: list[str],
     base = docs.select(named(id_col).alias("id"), *groups, text.alias("text"))
     keep = ["id", *(f"group_{i}" for i in range(len(groups)))]
     split = base.select(*keep, *(column.alias(name) for name, column in counts.items()))
-    numbers = [F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols"]
+    numbers = [F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", F.size("lines").cast("long").alias("n_lines")]
     lines = (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines")
     hashed = split.select(*keep, *numbers, lines, window_hashes(F.col("words"), window).alias("windows"))
-    kept = [*keep, "n_words", "word_chars", "n_symbols", "n_dup_lines"]
+    kept = [*keep, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     ordered = hashed.select(*kept, F.when(repeats, placed).alias("ordered"))
@@ -81,7 +81,7 @@ def _measures() -> dict[str, Column]:
     return {
         "symbols_per_word": F.col("n_symbols") / words,
         "word_length": F.col("word_chars") / words,
-        "repeated_lines": F.col("n_dup_lines") / words,
+        "repeated_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeated_words": F.col("n_repeat_words") / words,
     }
 
@@ -89,8 +89,8 @@ def _measures() -> dict[str, Column]:
 def usual_ranges(texts: DataFrame, groups: list[str], spread: float, min_texts: int) -> DataFrame:
     """Lowest and highest accepted value of every measure for each combination of ``groups``.
 
-    The range runs from the lower to the upper quartile, widened by ``spread`` times their distance
-    and by the tolerance. A group with fewer than ``min_texts`` texts takes a wider group's sketches.
+    The range holds the middle four fifths of the texts, widened by ``spread`` times the distance of
+    the quartiles and by the tolerance. A group with fewer than ``min_texts`` texts takes a wider group's sketches.
     """
     sketches = texts.groupBy(*groups).agg(
         *(F.kll_sketch_agg_double(name).alias(name) for name in TOLERANCES), F.count("*").alias("n")
@@ -112,8 +112,8 @@ def usual_ranges(texts: DataFrame, groups: list[str], spread: float, min_texts:
     out = out.select(*groups, F.coalesce(*by_size, "level_0").alias("sketch"))
     limits = []
     for name, tolerance in TOLERANCES.items():
-        low, high = (F.kll_sketch_get_quantile_double(f"sketch.{name}", F.lit(rank)) for rank in (0.25, 0.75))
-        room = spread * (high - low) + tolerance
+        low, first, third, high = (F.kll_sketch_get_quantile_double(f"sketch.{name}", F.lit(rank)) for rank in (0.1, 0.25, 0.75, 0.9))
+        room = spread * (third - first) + tolerance
         limits += [(low - room).alias(f"{name}_low"), (high + room).alias(f"{name}_high")]
     return out.select(*groups, *limits)
 

@@ -45,6 +45,26 @@ def test_verdicts_follow_labels(spark, root):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_every_rule_rejects(spark):
+    def text(start: int, n: int) -> list[str]:
+        return [f"w{start * 100 + i:06}" for i in range(n)]
+
+    usual = [" ".join(text(i, 80)) for i in range(250)]
+    unique = [" ".join(text(900 + i, 5)) for i in range(12)]
+    passage = text(990, 10)
+    odd = {
+        "symbols_per_word": " ".join(text(901, 80)) + " " + "#" * 40,
+        "word_length": " ".join(word * 2 for word in text(902, 80)),
+        "repeated_lines": "\nread more\n".join(unique),
+        "repeated_words": " ".join([*passage, *text(903, 30), *passage, *text(904, 30)]),
+    }
+    rows = [(i, t, "en", "s", None, None) for i, t in enumerate([*usual, *odd.values()])]
+    got = {r.id: r for r in apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i].kept for i in range(len(usual)))
+    for i, name in enumerate(odd, len(usual)):
+        assert not got[i].base_failed and not got[i].kept, name
+
+
 def test_null_and_repeated_ids(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text, None, None, None, None), (1, text, None, None, None, None), (None, text, "en", None, None, 0)], SCHEMA)
