@@ -1,13 +1,15 @@
 """A quality score for every text, voted by its nearest labelled texts.
 
-Texts are described by how often each pattern of four character classes occurs (letter, capital,
-digit, blank, mark and so on) and by how often words repeat. Such terms hold for any language.
+Texts are described by their words, by how often each pattern of four character classes occurs
+(letter, capital, digit, blank, mark and so on) and by how often words repeat. The latter hold for any
+language; words tell apart texts of the same shape.
 Latent-semantic vectors come from them by a truncated singular value decomposition that is learned
 on a bounded sample of labelled texts; every text is then compared with every vector of the sample.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from itertools import islice
 from operator import eq
@@ -19,9 +21,14 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.tables import named, read_table
 
-#: Terms that count character patterns; two more count repeated words.
+#: Terms that count character patterns, two that count repeated words, and terms that count words by hash.
 PATTERNS = 1024
-TERMS = PATTERNS + 2
+WORDS = 1024
+TERMS = PATTERNS + 2 + WORDS
+#: How much words count beside shapes; with more, rare words hide a poor shape.
+WORD_WEIGHT = 0.2
+#: Distinct words remembered by a process before it starts afresh.
+REMEMBERED = 300_000
 #: Texts compared with the labelled vectors at once.
 BLOCK = 256
 
@@ -42,8 +49,21 @@ CLASSES = _character_classes()
 PATTERN_TERMS = (np.arange(1 << 16) * 2654435761 % (1 << 32) * PATTERNS >> 32).astype(np.uint16)
 
 
+class WordTerms(dict):
+    """The term of each word, without regard to ASCII letter case and punctuation."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = term = zlib.crc32(word.lower().strip(b".,;:!?\"'()")) % WORDS
+        return term
+
+
+WORD_TERMS = WordTerms()
+
+
 def terms(text: bytes) -> np.ndarray:
-    """How often each term occurs in a text, on a logarithmic scale."""
+    """How often each term occurs in a text, on a logarithmic scale; words count less."""
     out = np.zeros(TERMS, dtype=np.float32)
     kinds = CLASSES[np.frombuffer(text, dtype=np.uint8)]
     if len(kinds) >= 4:
@@ -52,7 +72,12 @@ def terms(text: bytes) -> np.ndarray:
     words = text.split()
     out[PATTERNS] = len(words) - len(set(words))
     out[PATTERNS + 1] = sum(map(eq, words, islice(words, 1, None)))
-    return np.log1p(out)
+    if words:
+        hashed = np.fromiter(map(WORD_TERMS.__getitem__, words), dtype=np.int64, count=len(words))
+        out[PATTERNS + 2 :] = np.bincount(hashed, minlength=WORDS)
+    out = np.log1p(out)
+    out[PATTERNS + 2 :] *= WORD_WEIGHT
+    return out
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -105,7 +130,7 @@ def train(
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1). At most ``max_labelled`` labelled rows are
     used, chosen by a hash of their id, which bounds what the driver and the executors hold (about
-    4 KB a row while training). Null ids and labels are left out; of repeated ids one is used. A
+    8 KB a row while training). Null ids and labels are left out; of repeated ids one is used. A
     score lies between 0 and 1, higher for label 1. Null and empty texts score 0. Without any usable
     label every text scores 0.5.
     """

@@ -17,6 +17,14 @@ def test_held_out_accuracy(spark):
     assert shares[1] > 0.99 and shares[0] > 0.95
 
 
+def test_words_tell_apart_texts_of_one_shape(spark):
+    words = ["rain boat tree lamp road bird milk door".split(), "cash loan sale deal pill slot bets gold".split()]
+    rows = [(i, " ".join(words[i % 2][(i * k + k * k) % 8] for k in range(12)), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    score = train(docs.drop("quality"), docs.where("doc_id < 60").drop("text"))
+    assert all((r.score > 0.5) == r.quality for r in docs.where("doc_id >= 60").select("quality", score(F.col("text")).alias("score")).collect())
+
+
 def test_odd_rows(spark):
     good, bad = "A plain sentence of words that goes on.", "BUY!! NOW!! BUY!! NOW!!"
     docs = spark.createDataFrame(
