@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import holiday_distance, safe_date, weekday_number
 from tarmac.models import forest
-from tarmac.operators.split import train_flag
+from tarmac.models.trees import ForestModel
 from tarmac.plans.enrichment import enriched_features
 from tarmac.plans.features import FEATURE_COLUMNS, route_distances
 from tarmac.session import new_work_dir
@@ -62,7 +61,7 @@ def request_inputs(requests: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def score_requests(model: PipelineModel, requests: DataFrame, flights: DataFrame) -> DataFrame:
+def score_requests(model: ForestModel, requests: DataFrame, flights: DataFrame) -> DataFrame:
     """Predicted departure delay (two decimals) for every valid request; NULL otherwise."""
     inputs = request_inputs(requests, flights).withColumn(
         "DayOfWeek", F.col("DayOfWeekInt").cast("double")
@@ -82,41 +81,19 @@ def run_request_scoring(spark: SparkSession, root: str, model_dir: str | None =
 
     Fails when no model is saved for ``root`` or in ``model_dir``.
     """
-    model = forest.load_model(model_dir or forest.default_model_dir(spark, root))
+    model = ForestModel.load(spark, model_dir or forest.default_model_dir(spark, root))
     return score_requests(
         model, tables.read_table(spark, root, tables.REQUESTS), tables.flights(spark, root)
     )
 
 
 def weather_comparison(
-    flights: DataFrame, weather: DataFrame, num_trees: int = forest.JOB_TREES,
-    max_depth: int = forest.JOB_DEPTH,
+    flights: DataFrame, weather: DataFrame, num_trees: int = forest.NUM_TREES, max_depth: int = forest.MAX_DEPTH
 ) -> tuple[DataFrame, DataFrame]:
-    """Forests with and without departure weather, fitted on the same training rows.
-
-    Returns (held-out rows with ``prediction`` and ``base_prediction``, metrics
-    of both models with the training-mean baseline).
-    """
+    """Held-out flights scored with and without departure weather, and the errors of both forests."""
     rows = enriched_features(flights, weather).where(F.col("Distance").isNotNull())
-    flag = train_flag(FEATURE_COLUMNS, 0.7)
-    train, test = rows.where(flag), rows.where(~flag)
-    train = forest.spread(train).persist()
-    try:
-        base = forest.forest_pipeline(num_trees, max_depth, prediction="base_prediction", prefix="b_").fit(train)
-        wx = forest.forest_pipeline(
-            num_trees, max_depth, extra_inputs=forest.WEATHER_INPUTS, prefix="w_"
-        ).fit(train)
-        train_mean = forest.label_mean(train)
-    finally:
-        train.unpersist()
-    cols = [*FEATURE_COLUMNS, *forest.WEATHER_INPUTS]
-    first = base.transform(test).select(*cols, "base_prediction")
-    both = wx.transform(first).select(forest.LABEL, "prediction", "base_prediction")
-    metrics = forest.regression_metrics(both, train_mean).withColumn("model", F.lit("weather")).unionByName(
-        forest.regression_metrics(both, train_mean, prediction="base_prediction").withColumn(
-            "model", F.lit("base"))
-    )
-    return both, metrics
+    scored, errors, _ = forest.compared(rows, forest.WEATHER_INPUTS, FEATURE_COLUMNS, num_trees, max_depth)
+    return scored.where("not is_train").select(forest.LABEL, "prediction", "base_prediction"), errors
 
 
 def run_weather_comparison(spark: SparkSession, root: str) -> DataFrame:

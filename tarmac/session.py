@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -51,3 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tarmac/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a new folder under the shared folder and read it back.
+
+    What several later steps read is then worked out once and outlives any executor.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.models import forest, linear, scoring
+from tarmac.models.trees import ForestModel, fit_trees, grow_tree, predict
 from tarmac.plans import features
 from tarmac.session import new_work_dir
 from tarmac.sources import tables
@@ -34,13 +38,12 @@ def test_forest_beats_the_mean(spark, fitted):
 
 def test_forest_excludes_the_leaking_flag(fitted):
     model, _, _, _ = fitted
-    assembler = [s for s in model.stages if s.__class__.__name__ == "VectorAssembler"][0]
-    assert "Delayed" not in assembler.getInputCols()
+    assert not {"Delayed", "DepDelay"} & set(model.inputs)
 
 
 def test_reload_predicts_identically_and_accepts_unseen_airports(spark, fitted):
     model, _, test, path = fitted
-    reloaded = forest.load_model(path)
+    reloaded = ForestModel.load(spark, path)
     a = forest.predictions(model, test).select("prediction").collect()
     b = forest.predictions(reloaded, test).select("prediction").collect()
     assert a == b
@@ -103,7 +106,7 @@ def test_request_validation_rules(spark, root, fitted):
          (5, dt.datetime(2019, 3, 1, 12), None, 28, 2, 17, 2019, None, "BPJ", "OTN")],
         "request_id long, requested_at timestamp, flnum int, fldate int, flmonth int, fldept int, "
         "flyear int, flac string, flor string, ffdest string")
-    model = forest.load_model(path)
+    model = ForestModel.load(spark, path)
     got = {r.request_id: r for r in scoring.score_requests(model, reqs, tables.flights(spark, root)).collect()}
     assert got[1].valid and got[1].DayOfWeek == 4 and got[1].prediction is not None
     assert not got[2].valid and got[2].prediction is None
@@ -143,3 +146,79 @@ def test_forest_metrics_row(spark, small_root):
     r = row[0]
     assert r.num_trees == 5 and r.num_features > 3 and r.rows > 0 and r.train_rows > r.rows
     assert r.rmse > 0 and r.baseline_rmse > 0
+
+
+def test_trees_split_where_the_error_falls_most():
+    random = np.random.default_rng(1)
+    x = random.integers(0, 9, (200, 3)).astype(np.float32)
+    y, w = random.normal(size=200) + 3 * (x[:, 1] > 4), random.integers(1, 4, 200).astype(float)
+
+    def error(rows):
+        mean = (w[rows] * y[rows]).sum() / w[rows].sum()
+        return (w[rows] * (y[rows] - mean) ** 2).sum()
+
+    def grown(rows, depth):
+        """Predictions of a tree that tries every split."""
+        options = [(error(rows & (x[:, f] <= v)) + error(rows & (x[:, f] > v)), f, v) for f in range(3) for v in np.unique(x[rows, f])[:-1]
+                   if min(w[rows & (x[:, f] <= v)].sum(), w[rows & (x[:, f] > v)].sum()) >= 5]
+        if not depth or not options or min(options)[0] >= error(rows) - 1e-9:
+            return np.where(rows, (w[rows] * y[rows]).sum() / w[rows].sum(), 0)
+        _, f, v = min(options)
+        return grown(rows & (x[:, f] <= v), depth - 1) + grown(rows & (x[:, f] > v), depth - 1)
+
+    for depth in (0, 1, 4, 30):
+        tree = grow_tree(x, y, w, depth, 5, 3, random)
+        assert np.allclose(predict([tree], x), grown(np.ones(200, bool), depth), atol=1e-5)
+
+
+def test_deep_trees_fit_and_repeat(spark):
+    """Trees on single rows learn a label that depends on two inputs, and a second fit gives the same ones."""
+    rows = [(float(i % 50), f"k{i % 7}", None if i % 11 == 0 else float(i), float((i % 50) * (i % 7))) for i in range(1400)]
+    data = spark.createDataFrame([*rows, (1.0, "k1", 1.0, None)], "a double, k string, c double, y double")
+    fit = lambda: fit_trees(data, "y", ["k"], ["a", "c"], num_trees=20, min_rows=1)
+    model = fit()
+    scored = model.transform(data.where("y is not null")).collect()
+    assert np.mean([abs(r.prediction - r.y) for r in scored]) < 0.2 * np.std([r.y for r in scored])
+    assert sorted(map(tuple, model.trees.collect())) == sorted(map(tuple, fit().trees.collect()))
+    odd = spark.createDataFrame([(None, None, None), (float("nan"), "new", 1.0)], "a double, k string, c double")
+    assert all(r.prediction is not None for r in model.transform(odd).collect())
+
+
+def test_inbound_legs(spark, small_root):
+    flights = tables.flights(spark, small_root)
+    rows = flights.collect()
+    days = defaultdict(list)
+    for r in rows:
+        days[r.Tail_Number, r.FlightDate].append(r)
+    minutes = lambda clock: None if clock is None else clock // 100 * 60 + clock % 100
+    low = lambda value: (value is not None, value or 0)
+    expected = []
+    for r in rows:
+        earlier = [p for p in days[r.Tail_Number, r.FlightDate] if r.Tail_Number and None not in (p.CRSDepTime, r.CRSDepTime) and p.CRSDepTime < r.CRSDepTime]
+        last = [p for p in earlier if p.CRSDepTime == max(q.CRSDepTime for q in earlier) and p.Dest == r.Origin]
+        best = max(last, key=lambda p: (low(p.ArrDelay), low(p.CRSArrTime)), default=None)
+        turn = minutes(r.CRSDepTime) - minutes(best.CRSArrTime) if best and best.CRSArrTime is not None else None
+        expected.append((r.Tail_Number or "", r.FlightDate, r.Origin, r.CRSDepTime or -1, str(best and best.ArrDelay), str(turn)))
+    got = [(r.Tail_Number or "", r.FlightDate, r.Origin, r.CRSDepTime or -1, str(r.inbound_delay), str(r.turn_minutes)) for r in forest.with_inbound(flights).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_chance_of_a_late_departure(spark, root):
+    rows = forest.model_rows(tables.flights(spark, root))
+    scored, _ = forest.delay_chance(rows)
+    got = scored.agg(
+        F.count("*").alias("n"), F.avg(F.when(~F.col("is_train"), (F.col("probability") - F.col("Delayed")) ** 2)).alias("error"),
+        F.avg(F.when(F.col("is_train"), F.col("Delayed"))).alias("share"), F.count_if("is_train").alias("train"), F.count("prediction").alias("scored"),
+    ).first()
+    plain = scored.where("not is_train").agg(F.avg((F.col("Delayed") - got.share) ** 2)).first()[0]
+    assert got.n == rows.count() == got.train + got.scored and got.error < plain
+
+
+def test_backtest_uses_past_years_only(spark, root):
+    flights = tables.flights(spark, root)
+    months = forest.backtest(flights, num_trees=20).collect()
+    counts = {(r.Year, r.Month): r.n for r in forest.feature_rows(flights, keep=["Year"]).where("Distance is not null").groupBy("Year", F.col("Month").cast("int").alias("Month")).agg(F.count("*").alias("n")).collect()}
+    first = min(year for year, _ in counts)
+    assert {(r.Year, r.Month): r.flights for r in months} == {k: n for k, n in counts.items() if k[0] > first}
+    assert all(r.train_rows == sum(n for (year, _), n in counts.items() if year < r.Year) for r in months)
+    assert sum(r.rmse**2 * r.flights for r in months) < sum(r.mean_rmse**2 * r.flights for r in months)
