@@ -106,27 +106,6 @@ def _brackets(
     )
 
 
-def bracketing_times(
-    events: DataFrame,
-    observations: DataFrame,
-    event_key: str,
-    event_time: str,
-    obs_key: str,
-    obs_time: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """Timed events with ``prev_time`` (latest observation at or before) and
-    ``next_time`` (earliest at or after) among observations with the same key."""
-    out = _brackets(
-        events, observations, event_key, event_time, obs_key, obs_time, [obs_time], bucket_seconds
-    )
-    return out.select(
-        *[F.col(f"_f.{c}").alias(c) for c in events.columns],
-        F.col("_prev.t").alias("prev_time"),
-        F.col("_next.t").alias("next_time"),
-    )
-
-
 def nearest_observation(
     events: DataFrame,
     observations: DataFrame,

@@ -1,8 +1,8 @@
 """Weather enrichment: attach the nearest-in-time origin weather report to flights.
 
 All variants share :func:`tarmac.operators.nearest.nearest_observation`, which
-never forms flight-report pairs. ``airport_station_pairs`` is the exception on
-purpose: it is the unbounded pairing itself, kept for audits on bounded slices.
+never forms flight-report pairs. All reports near a departure come from
+:func:`tarmac.operators.within.observations_within`.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from tarmac.operators.filters import complete_rows, require, without_missing_mar
 from tarmac.operators.joins import dimension
 from tarmac.operators.nearest import nearest_observation
 from tarmac.plans.features import FEATURE_COLUMNS, feature_rows
+from tarmac.session import new_work_dir, stored
 from tarmac.sources import tables
+from tarmac.sources.sinks import write_csv_new
 
 # Flight columns the enrichment job keeps, in output order.
 ENRICH_FLIGHT_COLUMNS = [
@@ -193,38 +195,6 @@ def feature_source(flights: DataFrame) -> DataFrame:
     return require(flights.where(F.col("Cancelled") == 0), ("DepDelay", "CRSDepTime"))
 
 
-def station_pairs(flights: DataFrame, weather: DataFrame, salt_buckets: int = 8) -> DataFrame:
-    """Every departed flight paired with every report of the station bearing its origin code.
-
-    The output is the product of flights and reports per airport. A hub key is
-    salted: flights are spread over ``salt_buckets`` sub-keys by a row hash and
-    the reports are replicated to each, so no single task produces a hub's
-    whole product.
-    """
-    left = require(flights, ("DepTime",)).select(*FLIGHT_ID_COLUMNS).withColumn(
-        "_salt", F.pmod(F.xxhash64(*FLIGHT_ID_COLUMNS, F.rand(7)), F.lit(salt_buckets))
-    )
-    right = weather.select(
-        F.col("station").alias("Origin"), "valid", "tmpf",
-        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"),
-    )
-    return left.join(right, ["Origin", "_salt"]).select(*FLIGHT_ID_COLUMNS, "valid", "tmpf")
-
-
-# Sinks ------------------------------------------------------------------------------
-
-
-def write_enriched_csv(enriched: DataFrame, path: str) -> None:
-    """Write header-less CSV files into a new folder; fails if the folder exists."""
-    enriched.write.mode("errorifexists").option("header", "false").csv(path)
-
-
-def register_views(spark: SparkSession, flights: DataFrame, reports: DataFrame) -> None:
-    """Expose prepared flights and reports to SQL as ``flight`` and ``weather``."""
-    flights.createOrReplaceTempView("flight")
-    reports.createOrReplaceTempView("weather")
-
-
 # Jobs -------------------------------------------------------------------------------
 
 
@@ -251,7 +221,10 @@ def run_nearest_utc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_enrichment_inner(spark: SparkSession, root: str) -> DataFrame:
-    return enrichment_inner(tables.flights(spark, root), tables.weather(spark, root))
+    """Enriched flights, which are also written as header-less CSV files to a new folder."""
+    enriched = stored(enrichment_inner(tables.flights(spark, root), tables.weather(spark, root)), "enriched-flights")
+    write_csv_new(enriched, new_work_dir(spark, "enriched-csv"))
+    return enriched
 
 
 def run_enrichment_left(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +232,7 @@ def run_enrichment_left(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_literal_grain(spark: SparkSession, root: str) -> DataFrame:
-    return literal_grain(run_enrichment_inner(spark, root))
+    return literal_grain(enrichment_inner(tables.flights(spark, root), tables.weather(spark, root)))
 
 
 def run_enriched_features(spark: SparkSession, root: str) -> DataFrame:
@@ -274,10 +247,6 @@ def run_delay_by_sky_cover(spark: SparkSession, root: str) -> DataFrame:
     return delay_by_sky_cover(tables.flights(spark, root), tables.weather(spark, root))
 
 
-def run_station_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return station_pairs(tables.flights(spark, root), tables.weather(spark, root))
-
-
 # Reference SQL (DuckDB): brute force over all same-station pairs, best pair per flight -----
 
 _FLIGHT_DATE_SQL = "TRY_CAST(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE)"

@@ -17,7 +17,9 @@ from tarmac.functions.clock import clock_hour, pad_clock, wall_clock_at
 from tarmac.functions.delay import is_delayed
 from tarmac.operators.filters import FEATURE_REQUIRED, cast_flight_columns, operated, require
 from tarmac.operators.split import train_flag
+from tarmac.session import table_dir
 from tarmac.sources import tables
+from tarmac.sources.sinks import replace_stored
 
 # Columns of the modelling table, in stored order.
 FEATURE_COLUMNS = [
@@ -148,8 +150,7 @@ def store_feature_table(
     recomputing the plan, so both stores hold the same rows. Both writes
     replace earlier output, so rerunning after a stop converges on the same rows.
     """
-    features.write.mode("overwrite").parquet(path)
-    stored = features.sparkSession.read.parquet(path)
+    stored = replace_stored(features, path)
     if jdbc_url:
         stored.write.jdbc(jdbc_url, jdbc_table or "flight_data", mode="overwrite",
                           properties=jdbc_properties or {})
@@ -160,7 +161,8 @@ def store_feature_table(
 
 
 def run_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return feature_rows(tables.flights(spark, root))
+    """Replace the stored feature table and return it."""
+    return store_feature_table(feature_rows(tables.flights(spark, root)), table_dir(spark, root, "flight-features"))
 
 
 def run_holiday_distance(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,9 @@ from tarmac.functions.calendar import safe_date
 from tarmac.functions.clock import is_valid_clock
 from tarmac.functions.weather import NUMERIC_FIELDS, code_text, measurement, observation_time
 from tarmac.operators.filters import complete_rows, without_missing_marker
+from tarmac.session import new_work_dir, table_dir
 from tarmac.sources import tables
+from tarmac.sources.sinks import replace_stored
 
 # Clock columns validated on landing.
 CLOCK_COLUMNS = ["CRSDepTime", "DepTime", "WheelsOff", "WheelsOn", "CRSArrTime", "ArrTime"]
@@ -188,7 +190,10 @@ def read_store(spark: SparkSession, store_path: str, key: Sequence[str],
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         stored = reader.parquet(store_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only a store that does not exist yet is empty.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return collapse_copies(stored.drop(BATCH_COLUMN), key, copies=copies)
 
@@ -228,7 +233,10 @@ def merge_weather_landing(spark: SparkSession, landing: DataFrame, archive_path:
 
 
 def run_flight_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return validate_flights(tables.flights(spark, root))[0]
+    """Store the valid rows and, beside them, the quarantined ones; returns the valid rows."""
+    valid, rejected = validate_flights(tables.flights(spark, root))
+    replace_stored(rejected, table_dir(spark, root, "flight-quarantine"))
+    return replace_stored(valid, table_dir(spark, root, "flight-landed"))
 
 
 def run_flight_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +244,10 @@ def run_flight_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return validate_weather(tables.weather(spark, root))[0]
+    """Store the valid rows and, beside them, the quarantined ones; returns the valid rows."""
+    valid, rejected = validate_weather(tables.weather(spark, root))
+    replace_stored(rejected, table_dir(spark, root, "weather-quarantine"))
+    return replace_stored(valid, table_dir(spark, root, "weather-landed"))
 
 
 def run_weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +255,8 @@ def run_weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_flight_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return dedup_flights(tables.flights(spark, root))
+    """Merge the landed flights into a new deduplicated store and return its table."""
+    return merge_flight_landing(spark, tables.flights(spark, root), new_work_dir(spark, "flight-store"), "landed")
 
 
 def run_weather_dedup(spark: SparkSession, root: str) -> DataFrame:

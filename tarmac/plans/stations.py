@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.weather import observation_time
 from tarmac.operators.joins import dimension
+from tarmac.session import table_dir
 from tarmac.sources import tables
+from tarmac.sources.sinks import replace_stored
 
 # White space stripped from both ends of a station list line.
 LINE_BLANKS = " \t\r\n"
@@ -123,9 +125,16 @@ def station_extract(
     return weather.where(in_range).join(listed_stations(lines), "station", "left_semi")
 
 
-def write_station_extract(extract: DataFrame, path: str) -> None:
-    """Write one folder per station, replacing an earlier extract at ``path``."""
-    extract.write.mode("overwrite").partitionBy("station").parquet(path)
+def download_gaps(weather: DataFrame, lines: DataFrame, start: date = EXTRACT_START, end: date = EXTRACT_END) -> DataFrame:
+    """Unbroken runs of days from ``start`` until before ``end`` without any report of a listed station."""
+    listed = listed_stations(lines)
+    day = F.to_date(observation_time("valid"))
+    covered = weather.select("station", day.alias("day")).where(F.col("day").between(F.lit(start), F.date_sub(F.lit(end), 1))).distinct()
+    edges = listed.select("station", F.explode(F.array(F.date_sub(F.lit(start), 1), F.lit(end).cast("date"))).alias("day"))
+    days = covered.join(listed, "station", "left_semi").unionByName(edges)
+    following = F.lead("day").over(Window.partitionBy("station").orderBy("day"))
+    gaps = days.select("station", F.date_add("day", 1).alias("first_day"), F.date_sub(following, 1).alias("last_day"))
+    return gaps.where("last_day >= first_day").withColumn("days", F.datediff("last_day", "first_day") + 1)
 
 
 # Jobs -------------------------------------------------------------------------------
@@ -166,9 +175,15 @@ def run_directory_drift(spark: SparkSession, root: str) -> DataFrame:
 def run_station_extract(
     spark: SparkSession, root: str, start: date = EXTRACT_START, end: date = EXTRACT_END
 ) -> DataFrame:
-    return station_extract(
+    """Replace the stored extract, one folder per station, and return it."""
+    extract = station_extract(
         tables.weather(spark, root), tables.read_table(spark, root, tables.STATION_LINES), start, end
     )
+    return replace_stored(extract, table_dir(spark, root, "station-extract"), ["station"]).select(*extract.columns)
+
+
+def run_download_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return download_gaps(tables.weather(spark, root), tables.read_table(spark, root, tables.STATION_LINES))
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------------
@@ -233,3 +248,14 @@ WHERE station IN (SELECT station FROM l WHERE station <> '')
   AND TRY_STRPTIME(valid, '%Y-%m-%d %H:%M') >= TIMESTAMP '{EXTRACT_START} 00:00:00'
   AND TRY_STRPTIME(valid, '%Y-%m-%d %H:%M') < TIMESTAMP '{EXTRACT_END} 00:00:00'
 """
+
+DOWNLOAD_GAPS_SQL = rf"""
+WITH l AS (SELECT DISTINCT {_STRIP_SQL} AS station FROM station_lines WHERE {_STRIP_SQL} <> ''),
+days AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '{EXTRACT_START}', DATE '{EXTRACT_END}', INTERVAL 1 DAY)),
+open AS (
+  SELECT station, day FROM l, days
+  EXCEPT SELECT station, CAST(TRY_STRPTIME(valid, '%Y-%m-%d %H:%M') AS DATE) FROM weather_obs
+  WHERE regexp_matches(valid, '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}$')
+), runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station ORDER BY day) AS INTEGER) AS run FROM open)
+SELECT station, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS days FROM runs GROUP BY station, run
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.functions.weather import observation_time
 from tarmac.sources import tables
 
 LABEL = "Dep_delay"
@@ -74,6 +75,30 @@ def label_correlations(df: DataFrame, label: str = LABEL) -> DataFrame:
     return _unpivot(df.agg(*aggs), columns, ["corr", "corr_null_zero"])
 
 
+def narrowest_types(df: DataFrame, missing: Sequence[str] = ("", "M")) -> DataFrame:
+    """For every text column the narrowest type that fits all values, and how many values each type fits.
+
+    ``whole`` counts 64-bit integers, ``numeric`` plain decimal numbers, ``moments`` times written
+    yyyy-MM-dd HH:mm. NULL and the texts in ``missing`` are no values. One pass reads all columns.
+    """
+    columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    aggs = []
+    for c in columns:
+        value = F.when(~F.col(c).isin(*missing), F.col(c))
+        # Whole numbers of any length look alike; a cast tells those that fit.
+        kinds = {
+            "filled": value.isNotNull(),
+            "whole": value.rlike("^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull(),
+            "numeric": value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"),
+            "moments": observation_time(value).isNotNull(),
+        }
+        aggs += [F.count_if(test).alias(f"{c}__{kind}") for kind, test in kinds.items()]
+    counts = _unpivot(df.agg(*aggs), columns, ["filled", "whole", "numeric", "moments"])
+    fits = lambda kind: F.col(kind) == F.col("filled")
+    narrowest = F.when(fits("whole"), "bigint").when(fits("numeric"), "double").when(fits("moments"), "timestamp").otherwise("string")
+    return counts.withColumn("narrowest", F.when(F.col("filled") > 0, narrowest))
+
+
 def run_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return column_profile(tables.read_table(spark, root, tables.REGRESSION))
 
@@ -82,6 +107,11 @@ def run_label_correlations(spark: SparkSession, root: str) -> DataFrame:
     return label_correlations(tables.read_table(spark, root, tables.REGRESSION))
 
 
+def run_text_types(spark: SparkSession, root: str) -> DataFrame:
+    """Types that fit the text columns of the weather downloads."""
+    return narrowest_types(tables.weather(spark, root))
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------------
 
 REGRESSION_COLUMNS = [
@@ -113,3 +143,19 @@ LABEL_CORRELATIONS_SQL = "\nUNION ALL\n".join(
     f" FROM regression_sample"
     for c in REGRESSION_COLUMNS
 )
+
+
+_TEXT_COLUMNS = [f.name for f in tables.WEATHER_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+TEXT_TYPES_SQL = f"""
+WITH v AS (UNPIVOT (SELECT {", ".join(_TEXT_COLUMNS)} FROM weather_obs) ON {", ".join(_TEXT_COLUMNS)} INTO NAME column_name VALUE v),
+c AS (
+  SELECT column_name, count(*) AS filled,
+    count(*) FILTER (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS whole,
+    count(*) FILTER (regexp_full_match(v, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')) AS numeric,
+    count(*) FILTER (regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}') AND TRY_STRPTIME(v, '%Y-%m-%d %H:%M') IS NOT NULL) AS moments
+  FROM v WHERE v NOT IN ('', 'M') GROUP BY ALL
+)
+SELECT column_name, filled, whole, numeric, moments,
+  CASE filled WHEN whole THEN 'bigint' WHEN numeric THEN 'double' WHEN moments THEN 'timestamp' ELSE 'string' END AS narrowest
+FROM c
+"""

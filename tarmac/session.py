@@ -9,6 +9,7 @@ threshold; skewed shuffle partitions are split).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tarmac/{purpose}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, root: str, name: str) -> str:
+    """The stable folder of a table that a job keeps for the data under ``root``."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tarmac/tables/{name}/{tag}"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to a new folder under the shared folder and read it back.
 

@@ -7,10 +7,14 @@ types, and a malformed value becomes NULL instead of failing the load.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.plans.stats import narrowest_types
 from tarmac.sources.tables import FLIGHT_SCHEMA, WEATHER_SCHEMA
 
 DIRECTORY_SCHEMA = T.StructType([
@@ -51,20 +55,46 @@ def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
+#: Column with the whole text of lines that have more or fewer fields than their header.
+BROKEN_LINE = "broken_line"
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a file, which may be compressed."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    stream = file.getFileSystem(conf).open(file)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+        text = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), ()))
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header, every column as text, empty fields as NULL.
+    """CSV files with headers, every column as text, empty fields as NULL.
 
-    Reading fails when the files of a folder name different columns or order them differently.
+    Files may name different columns or order them differently: each is read by its own header, and a
+    column that a file lacks is NULL. :data:`BROKEN_LINE` keeps lines that don't fit their header. The
+    first line of every file is read beforehand.
     """
-    return (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    by_header = defaultdict(list)
+    for file in spark.read.text(path).inputFiles():
+        by_header[_header(spark, file)].append(file)
+    out = None
+    for header, group in by_header.items():
+        if not header:
+            continue
+        fields = [T.StructField(name, T.StringType()) for name in (*header, BROKEN_LINE)]
+        rows = (
+            spark.read.schema(T.StructType(fields)).option("header", True).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", BROKEN_LINE)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(group)
+        )
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return spark.createDataFrame([], f"{BROKEN_LINE} string") if out is None else out
 
 
 def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -78,8 +108,13 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any CSV extract with types inferred (a small prepared extract, not raw landings)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    """Any CSV extract, each column with the narrowest type that fits all its values; 'M' counts as missing."""
+    text = read_csv_text(spark, path).drop(BROKEN_LINE)
+    if not text.columns:
+        return text
+    types = {row.column_name: row.narrowest or "string" for row in narrowest_types(text).collect()}
+    casts = {"timestamp": "timestamp_ntz"}
+    return text.select(*(F.col(c).try_cast(casts.get(types[c], types[c])).alias(c) for c in text.columns))
 
 
 def read_station_list(spark: SparkSession, path: str) -> DataFrame:

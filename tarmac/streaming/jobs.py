@@ -19,18 +19,21 @@ nor repeats a batch:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.functions.calendar import safe_date
-from tarmac.operators.nearest import bracketing_times
+from tarmac.functions.weather import MATCH_FIELDS
 from tarmac.plans.enrichment import FLIGHT_ID_COLUMNS, match_weather, typed_reports, with_departure
 from tarmac.plans.features import FEATURE_COLUMNS, feature_rows
 from tarmac.plans.ingest import BATCH_COLUMN, merge_into_store, read_store
 from tarmac.plans.reports import daily_causes, delay_heatmap
 from tarmac.sources import tables
 
+# Folders by month of the weather enrichment, and the month of flights without a departure time.
+MONTH = "_month"
+NO_MONTH = "none"
+
 
 def flight_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Flight files landing in ``landing_dir``, read as a stream, oldest first."""
@@ -109,133 +112,113 @@ def stream_flight_store(spark: SparkSession, landing_dir: str, store_dir: str,
     return _start(writer, checkpoint_dir, once)
 
 
+def _by_month(df: DataFrame, time: str) -> DataFrame:
+    """Rows with ``_month``, the month of ``time`` as text; rows without a time have a month of their own."""
+    month = F.coalesce(F.date_format(time, "yyyy-MM"), F.lit(NO_MONTH))
+    return df.withColumn(MONTH, month)
+
+
+def _replace_months(df: DataFrame, path: str, *more: str) -> None:
+    """Write month folders, replacing those that ``df`` has rows for; large months are split over tasks."""
+    writer = df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH, *more).parquet(path)
+
+
+def _month_ends(reports: DataFrame) -> DataFrame:
+    """The first and the last report of every station and month."""
+    report = F.struct("periodw", "weather")
+    single = reports.groupBy("station", MONTH, "periodw").agg(F.min("weather").alias("weather"))
+    return single.groupBy("station", MONTH).agg(F.min(report).alias("first"), F.max(report).alias("last"))
+
+
+def _ends_as_reports(ends: DataFrame) -> DataFrame:
+    return ends.select("station", MONTH, F.inline(F.array("first", "last")))
+
+
+def affected_months(flown: DataFrame, before: DataFrame, after: DataFrame) -> list[str]:
+    """Months with flights whose nearest report may have changed with the ends of some station's months.
+
+    A month's first or last report can be the nearest one as far as the station's next months with
+    reports on either side, these included. ``flown`` has the months to choose from.
+    """
+    near = Window.partitionBy("station").orderBy(MONTH)
+    spans = after.select("*", F.lag(MONTH).over(near).alias("since"), F.lead(MONTH).over(near).alias("until"))
+    same = ["station", MONTH, "first", "last"]
+    changed = spans.join(before.select(*same), same, "left_anti").select("since", "until").distinct()
+    reached = (F.col("since").isNull() | (F.col(MONTH) >= F.col("since"))) & (F.col("until").isNull() | (F.col(MONTH) <= F.col("until")))
+    # Both sides have a few rows: months, and pairs of months.
+    found = flown.select(MONTH).distinct().where(F.col(MONTH) != NO_MONTH).join(changed, reached, "left_semi")
+    return [row[0] for row in found.collect()]
+
+
 def stream_weather_enrichment(spark: SparkSession, flight_landing: str, weather_landing: str,
                               work_dir: str, once: bool = True):
     """Keep every flight matched to its nearest origin report as both streams land.
 
-    Both streams are read as one (an envelope per row), so batches apply one at a
-    time. Each batch is appended to logs kept per station (one folder per batch
-    id), and only the result partitions the batch can change are recomputed:
-
-    * a new flight changes only its own (station, flight year);
-    * a new report at time T changes only flights lying between the latest
-      older report before T and the earliest older report after T at its
-      station - the years spanned by that gap (all years, if there is no
-      older report on one side).
+    Both streams are read as one, so batches apply one at a time. Flights and reports are logged by
+    month of departure or report, and the results are kept by month too. A small index holds the
+    first and last report of each station and month. With it a month can be matched without reading
+    any other, for the nearest report outside a month is the end of another month.
 
-    Those (station, year) partitions are recomputed from the logs and replaced,
-    so a report that lands late and lies nearer than the current match takes
-    over, and a replayed batch rewrites the same partitions with the same rows.
+    A batch recomputes the months of its flights and reports, and those whose nearest reports moved
+    with the ends of other months. A report that lands late therefore finds the flights it changes.
+    A repeated batch replaces its own log folders, its index and the same months with the same rows.
     """
     flights_log, reports_log = f"{work_dir}/flights_log", f"{work_dir}/reports_log"
-    result = f"{work_dir}/result"
-    flight_type = tables.FLIGHT_SCHEMA
-    report_type = tables.WEATHER_SCHEMA
+    flight_type, report_type = tables.FLIGHT_SCHEMA, tables.WEATHER_SCHEMA
+    event_columns = [*FLIGHT_ID_COLUMNS, "period"]
+    event_type = with_departure(spark.createDataFrame([], flight_type)).select(*event_columns).schema
+    typed = typed_reports(spark.createDataFrame([], report_type)).select("station", "periodw", F.struct(*MATCH_FIELDS).alias("weather"))
+    ends_type = _month_ends(_by_month(typed, "periodw")).schema
     flights = flight_stream(spark, flight_landing).select(
-        F.struct(*flight_type.names).alias("flight"),
-        F.lit(None).cast(report_type).alias("report"),
-    )
+        F.struct(*flight_type.names).alias("flight"), F.lit(None).cast(report_type).alias("report"))
     reports = weather_stream(spark, weather_landing).select(
-        F.lit(None).cast(flight_type).alias("flight"),
-        F.struct(*report_type.names).alias("report"),
-    )
-
-    def log(df: DataFrame, path: str, station: str, batch_id: int) -> None:
-        (
-            df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(station, BATCH_COLUMN).parquet(path)
-        )
+        F.lit(None).cast(flight_type).alias("flight"), F.struct(*report_type.names).alias("report"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_flights = batch.where(F.col("flight").isNotNull()).select("flight.*")
-        new_reports = batch.where(
-            F.col("report").isNotNull() & F.col("report.station").isNotNull()
-        ).select("report.*")
-        log(new_flights, flights_log, "Origin", batch_id)
-        log(new_reports, reports_log, "station", batch_id)
-
-        stations = [
-            r[0] for r in new_flights.select("Origin").union(new_reports.select("station"))
-            .distinct().collect()
-        ]
-        if not stations:
-            batch.unpersist()
+        new_flights = with_departure(batch.where("flight is not null").select("flight.*")).select(*event_columns)
+        new_reports = typed_reports(batch.where("report.station is not null").select("report.*"))
+        new_reports = new_reports.where("periodw is not null").select("station", "periodw", F.struct(*MATCH_FIELDS).alias("weather"))
+        for rows, time, path in ((new_flights, "period", flights_log), (new_reports, "periodw", reports_log)):
+            _replace_months(_by_month(rows, time).withColumn(BATCH_COLUMN, F.lit(batch_id)), path, BATCH_COLUMN)
+
+        logged_flights = _read_log(spark, flights_log, event_type).where(F.col(BATCH_COLUMN) <= batch_id)
+        logged_reports = _read_log(spark, reports_log, typed.schema).where(F.col(BATCH_COLUMN) <= batch_id)
+        fresh = logged_reports.where(F.col(BATCH_COLUMN) == batch_id)
+        before = _read_or_empty(spark, f"{work_dir}/month_ends/{batch_id - 1}", ends_type)
+        index = f"{work_dir}/month_ends/{batch_id}"
+        _month_ends(_ends_as_reports(before).unionByName(fresh.drop(BATCH_COLUMN))).write.mode("overwrite").parquet(index)
+        after = spark.read.schema(ends_type).parquet(index)
+
+        touched = logged_flights.where(F.col(BATCH_COLUMN) == batch_id).select(MONTH).union(fresh.select(MONTH)).distinct()
+        months = {row[0] for row in touched.collect()} | set(affected_months(logged_flights, before, after))
+        if not months:
             return
-        logged_flights = _read_log(spark, flights_log, flight_type).where(
-            F.col("Origin").isin(stations) & (F.col(BATCH_COLUMN) <= batch_id)
-        )
-        logged_reports = _read_log(spark, reports_log, report_type).where(
-            F.col("station").isin(stations) & (F.col(BATCH_COLUMN) <= batch_id)
-        )
-        period_of = F.trunc(safe_date("Year", "Month", "DayofMonth"), "year")
-
-        # Older reports strictly before / after each new report (times are whole minutes):
-        # one probe a second before the report and one a second after.
-        older = typed_reports(logged_reports.where(F.col(BATCH_COLUMN) < batch_id))
-        fresh = typed_reports(new_reports).where(F.col("periodw").isNotNull())
-        probes = fresh.select(
-            "station", "periodw",
-            F.explode(F.array(
-                F.struct(F.lit(True).alias("low"),
-                         (F.col("periodw") - F.expr("INTERVAL 1 SECOND")).alias("at")),
-                F.struct(F.lit(False).alias("low"),
-                         (F.col("periodw") + F.expr("INTERVAL 1 SECOND")).alias("at")),
-            )).alias("p"),
-        ).select("station", "periodw", "p.low", "p.at")
-        ends = bracketing_times(probes, older, "station", "at", "station", "periodw")
-        # A flight dated the day before a report time can depart after midnight.
-        gaps = ends.groupBy(F.col("station").alias("Origin"), "periodw").agg(
-            F.max(F.when(F.col("low"), F.trunc(F.date_sub(F.to_date("prev_time"), 1), "year")))
-            .alias("lo_part"),
-            F.max(F.when(F.col("low"), F.col("prev_time").isNull())).alias("open_low"),
-            F.max(F.when(~F.col("low"), F.trunc(F.to_date("next_time"), "year"))).alias("hi_part"),
-            F.max(F.when(~F.col("low"), F.col("next_time").isNull())).alias("open_high"),
-        )
-
-        keyed = logged_flights.withColumn("_part", period_of)
-        by_reports = keyed.join(
-            gaps,
-            (keyed["Origin"] == gaps["Origin"])
-            & (gaps["open_low"] | (keyed["_part"] >= gaps["lo_part"]))
-            & (gaps["open_high"] | (keyed["_part"] <= gaps["hi_part"])),
-            "left_semi",
-        ).select("Origin", "_part")
-        by_flights = new_flights.select("Origin", period_of.alias("_part"))
-        affected = by_reports.unionByName(by_flights).distinct()
-        redo = keyed.join(
-            affected,
-            (keyed["Origin"] == affected["Origin"]) & keyed["_part"].eqNullSafe(affected["_part"]),
-            "left_semi",
-        )
-        events = with_departure(redo).select(*FLIGHT_ID_COLUMNS, "period", "_part")
-        matched = match_weather(events, typed_reports(logged_reports), "left")
-        (
-            matched.withColumn("_station", F.col("Origin"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_station", "_part").parquet(result)
-        )
-        batch.unpersist()
+        chosen = F.col(MONTH).isin(sorted(months))
+        known = logged_reports.where(chosen).drop(BATCH_COLUMN).unionByName(_ends_as_reports(after))
+        matched = match_weather(
+            logged_flights.where(chosen).select(*event_columns), known.select("station", "periodw", "weather.*"), "left")
+        _replace_months(_by_month(matched, "period"), f"{work_dir}/result")
 
     writer = flights.unionByName(reports).writeStream.foreachBatch(apply)
     return _start(writer, f"{work_dir}/checkpoint", once)
 
 
-def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Every logged row with its batch id (an empty frame before the first batch).
-
-    Read with the full schema so partition values (station codes, batch ids)
-    keep their declared types instead of being inferred.
-    """
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that an earlier batch may have written, or no rows."""
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        # Only a log that does not exist yet is empty; any other fault must stop the batch.
+        # Only a folder that does not exist yet is empty; any other fault must stop the batch.
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every logged row with its month and batch id, whose types are given rather than inferred."""
+    folders = [T.StructField(MONTH, T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
+    return _read_or_empty(spark, path, T.StructType([*schema.fields, *folders]))
 
 
 # Reading the results ------------------------------------------------------------------
@@ -256,4 +239,4 @@ def read_flight_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def read_enrichment(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/result").drop("_station", "_part")
+    return spark.read.parquet(f"{work_dir}/result").drop(MONTH)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
@@ -104,12 +105,34 @@ def test_replace_table(spark, small_root):
     assert back.count() == stored == ft.count()
 
 
-def test_csv_files_with_other_column_order_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Year,Origin,Dest\n2018,AAA,BBB\n")
-    assert [(r.Origin, r.Dest) for r in files.read_flights_csv(spark, str(tmp_path)).collect()] == [("AAA", "BBB")]
-    (tmp_path / "b.csv").write_text("Year,Dest,Origin\n2018,BBB,AAA\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        files.read_flights_csv(spark, str(tmp_path)).select("Year", "Origin", "Dest").collect()
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Year,Origin,Dest\n2018,AAA,BBB\n2018,only\n")
+    (tmp_path / "b.csv").write_text('Dest,"Year",Distance,Origin\nDDD,2017,"1,5",CCC\n')
+    (tmp_path / "c.csv").write_bytes(gzip.compress(b"Origin,Year\nEEE,2016\n"))
+    (tmp_path / "c.csv").rename(tmp_path / "c.csv.gz")
+    (tmp_path / "empty.csv").write_text("")
+    got = files.read_flights_csv(spark, str(tmp_path))
+    assert got.schema == tables.FLIGHT_SCHEMA
+    assert sorted((r.Year, r.Origin, r.Dest) for r in got.collect() if r.Dest or r.Year < 2018) == [(2016, "EEE", None), (2017, "CCC", "DDD"), (2018, "AAA", "BBB")]
+    broken = files.read_csv_text(spark, str(tmp_path)).where("broken_line is not null").collect()
+    assert [(r.broken_line, r.Year, r.Origin) for r in broken] == [("2018,only", "2018", "only")]
+
+
+def test_extract_gets_the_narrowest_types(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("n,d,t,s,none\n1,2.5,2018-01-02 03:04,a,M\nM,3,2018-01-03 00:00,1,\n")
+    got = files.read_table_csv(spark, str(tmp_path))
+    assert dict(got.dtypes) == {"n": "bigint", "d": "double", "t": "timestamp_ntz", "s": "string", "none": "string"}
+    assert {(r.n, r.d, r.t.day, r.s) for r in got.collect()} == {(1, 2.5, 2, "a"), (None, 3.0, 3, "1")}
+
+
+def test_a_stopped_replacement_leaves_the_old_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    sinks.replace_stored(spark.range(5), path)
+    broken = spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.replace_stored(broken, path)
+    assert sinks.read_stored(spark, path).count() == 5
+    assert sinks.replace_stored(spark.range(3), path).count() == sinks.read_stored(spark, path).count() == 3
 
 
 def test_measurements_and_weekdays_outside_their_range(spark):

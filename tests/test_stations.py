@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import re
 
 import pytest
 from conftest import assert_same_rows, rows_of
 
 from tarmac.plans import stations
+from tarmac.sources import tables
 
 
 @pytest.mark.parametrize(
@@ -52,12 +53,10 @@ def test_airports_in_one_state(spark, root):
     assert stations.airports_in_state(directory, "No Such State").count() == 0
 
 
-def test_extract_writes_one_folder_per_station(spark, root, tmp_path):
-    extract = stations.run_station_extract(spark, root)
-    out = str(tmp_path / "extract")
-    stations.write_station_extract(extract, out)
-    stations.write_station_extract(extract, out)
-    back = spark.read.parquet(out).select(*extract.columns)
-    assert rows_of(back) == rows_of(extract)
-    folders = [d for d in os.listdir(out) if d.startswith("station=")]
+def test_extract_has_one_folder_per_station(spark, root):
+    want = stations.station_extract(tables.weather(spark, root), tables.read_table(spark, root, tables.STATION_LINES))
+    for _ in range(2):
+        extract = stations.run_station_extract(spark, root)
+        assert rows_of(extract) == rows_of(want)
+    folders = {re.search("station=([^/]*)", f)[1] for f in extract.inputFiles()}
     assert len(folders) == extract.select("station").distinct().count()
