@@ -86,16 +86,33 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def main_directions(matrix: np.ndarray, dimensions: int, passes: int = 8) -> np.ndarray:
+    """The right singular vectors of the largest singular values, found by subspace iteration.
+
+    Nothing is held beside the matrix but a few columns.
+    """
+    spare = min(dimensions + 16, *matrix.shape)
+    basis = np.random.default_rng(0).normal(size=(matrix.shape[1], spare)).astype(np.float32)
+    for _ in range(passes):
+        basis, _ = np.linalg.qr(matrix.T @ (matrix @ basis))
+    _, _, turned = np.linalg.svd(matrix @ basis, full_matrices=False)
+    return np.ascontiguousarray((basis @ turned.T)[:, :dimensions]).astype(np.float32)
+
+
 class Neighbours:
-    """Latent-semantic vectors of labelled texts, and votes by similarity."""
+    """Latent-semantic vectors of labelled texts, and votes by similarity.
+
+    ``counts`` is weighted in place, for it is the largest thing that the driver holds.
+    """
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray, dimensions: int, voters: int, sharpness: int):
-        present = (counts > 0).sum(axis=0)
+        present = np.count_nonzero(counts, axis=0)
         self.weights = np.log((1 + len(counts)) / (1 + present)).astype(np.float32) + np.float32(0.01)
-        weighted = unit_rows(counts * self.weights)
-        _, directions = np.linalg.eigh(weighted.T @ weighted)
-        self.projection = np.ascontiguousarray(directions[:, -dimensions:]).astype(np.float32)
-        self.vectors = unit_rows(weighted @ self.projection).T.copy()
+        counts *= self.weights
+        lengths = np.linalg.norm(counts, axis=1, keepdims=True)
+        counts /= np.where(lengths > 0, lengths, 1)
+        self.projection = main_directions(counts, dimensions)
+        self.vectors = unit_rows(counts @ self.projection).T.copy()
         self.labels = labels.astype(np.float32)
         self.voters = min(voters, len(labels))
         self.sharpness = sharpness
@@ -144,8 +161,13 @@ def train(
     rows = sample.mapInArrow(_term_rows, "counts binary, label int").limit(max_labelled).toArrow()
     if not rows.num_rows:
         return lambda text: F.lit(0.5)
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype=np.float32).reshape(-1, TERMS)
-    model = Neighbours(counts, rows.column("label").to_numpy(), dimensions, voters, sharpness)
+    known_labels = rows.column("label").to_numpy()
+    counts = np.empty((rows.num_rows, TERMS), dtype=np.float32)
+    for i, item in enumerate(rows.column("counts")):
+        counts[i] = np.frombuffer(item.as_buffer(), dtype=np.float32)
+    del rows, item
+    model = Neighbours(counts, known_labels, dimensions, voters, sharpness)
+    del counts
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
