@@ -50,6 +50,10 @@ NO_TEXT_NAMES = set(
 NOTICE_TAGS = set("address aside blockquote details div dl fieldset figure ol p section table ul".split())
 #: A block of so many words that recurs is the site's; fewer words also recur by chance.
 LONG = 5
+#: Bits of a subtree's hash that say where it stands.
+PLACE_BITS = 12
+#: Share of all articles with a notice that are of one host and have it at one place.
+OWN_PLACE = 0.8
 
 
 class Element:
@@ -117,24 +121,45 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, int, int]]]:
     return elements, pieces
 
 
+def without_main_text(elements: list[Element]) -> list[bool]:
+    """Whether an element, or one around it, says by its tag or names that it holds no main text."""
+    gone = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        by_tag = e.tag in NO_TEXT_TAGS and not (e.tag == "form" and e.holds_main) or e.tag == "header" and not e.main
+        by_name = e.tag not in ("html", "body") and not e.holds_main and bool(e.words & NO_TEXT_NAMES)
+        gone[i] = gone[e.parent] or by_tag or by_name
+    return gone
+
+
 def subtree_hashes(page: str, elements: list[Element], pieces: list[tuple[int, int, int]]) -> list[int]:
-    """Hash of every element's markup; 0 for the page itself, what holds an article, and most main text.
+    """Hash of the markup of every element whose removal can change the text; 0 for all others.
 
-    Of main text, blocks of ``LONG`` words up to half of the text have one. Hashes are signed, and odd
-    for elements of ``LONG`` words or more.
+    Inside an article these are blocks of ``LONG`` words up to half of the text. Hashes are signed. The
+    lowest :data:`PLACE_BITS` bits are 0 for short elements outside articles and 1 for longer ones; inside
+    they are even and tell the block's place, counted from the nearer end of the article.
     """
+    gone = without_main_text(elements)
+    only_main = any(e.main and not dropped for e, dropped in zip(elements, gone, strict=True))
     words = [0] * len(elements)
     for begin, end, element in pieces:
-        if begin >= 0:
+        if begin >= 0 and not gone[element]:
             words[element] += len(page[begin:end].split())
     total = sum(n for n, e in zip(words, elements, strict=True) if e.main)
     for i in range(len(elements) - 1, 0, -1):
         words[elements[i].parent] += words[i]
+    blocks = [i for i, e in enumerate(elements) if e.main and e.tag in NOTICE_TAGS and words[i]]
+    place = {i: min(n, n - len(blocks), key=abs) for n, i in enumerate(blocks)}
     hashes = [0] * len(elements)
     for i, e in enumerate(elements[1:], 1):
-        notice = e.tag in NOTICE_TAGS and LONG <= words[i] <= total / 2
-        if not e.holds_main and e.tag not in ("html", "body") and (notice or not e.main):
-            hashes[i] = (xxhash.xxh64_intdigest(page[e.begin : e.end]) & ~1 | (words[i] >= LONG)) - (1 << 63)
+        if gone[i] or not words[i] or e.holds_main or e.tag in ("html", "body") or only_main and not e.main:
+            continue
+        if not e.main:
+            mark = int(words[i] >= LONG)
+        elif i in place and LONG <= words[i] <= total / 2:
+            mark = 2 + 2 * (place[i] % ((1 << PLACE_BITS - 1) - 1))
+        else:
+            continue
+        hashes[i] = (xxhash.xxh64_intdigest(page[e.begin : e.end]) >> PLACE_BITS << PLACE_BITS | mark) - (1 << 63)
     return hashes
 
 
@@ -146,11 +171,9 @@ def main_text(page: str, template: set[int]) -> str:
 
 def kept_text(page: str, elements: list[Element], pieces: list[tuple[int, int, int]], hashes: list[int], template: set[int]) -> str:
     """The same for a page already read."""
-    gone = [False] * len(elements)
+    gone = without_main_text(elements)
     for i, e in enumerate(elements[1:], 1):
-        site_header = e.tag == "header" and not e.main
-        gone[i] = gone[e.parent] or e.tag in NO_TEXT_TAGS and not (e.tag == "form" and e.holds_main) or site_header or hashes[i] in template
-        gone[i] = gone[i] or e.tag not in ("html", "body") and not e.holds_main and bool(e.words & NO_TEXT_NAMES)
+        gone[i] = gone[i] or gone[e.parent] or hashes[i] in template
     only_main = any(e.main and not gone[i] for i, e in enumerate(elements))
     blocks: list[list[str]] = [[]]
     for begin, end, element in pieces:
@@ -172,10 +195,13 @@ def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if page := page.as_py():
                 elements, pieces = read_page(page)
                 every = subtree_hashes(page, elements, pieces)
-                found = set(every) - {0}
+                # The 0 stands for the page itself, so that every page of a host is counted.
+                found = set(every) | {0}
+                text = kept_text(page, elements, pieces, every, set())
+                whole, longest = (xxhash.xxh64_intdigest(x) - (1 << 63) for x in (text, max(text.split("\n\n"), key=len)))
                 rows += [i] * len(found)
                 hashes += found
-                contents += [xxhash.xxh64_intdigest(kept_text(page, elements, pieces, every, set())) - (1 << 63)] * len(found)
+                contents += [longest if x % (1 << PLACE_BITS) > 1 else whole for x in found]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("host", "page")), pa.array(hashes, pa.int64()), pa.array(contents, pa.int64())],
             names=["host", "page", "subtree", "content"],
@@ -192,13 +218,20 @@ def page_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
     """(host, page, template): for each page, hashes of its subtrees that are found on many pages of the host.
 
     A list is never longer than its page has elements, however many templates the host has. Pages with
-    the same text count once.
+    the same text count once; for blocks inside articles so do those with the same longest block, for
+    they are versions of one article.
     """
     found = stored(pages.mapInArrow(_hash_rows, "host string, page long, subtree long, content long"), "subtrees")
-    sizes = found.groupBy("host").agg(F.count_distinct("content").alias("pages"))
-    counts = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("count")).where(F.col("count") >= min_pages)
-    usual = (F.col("subtree").bitwiseAND(1) == 1) | (F.col("count") >= min_share * F.col("pages"))
-    common = counts.join(sizes, "host").where(usual).select("host", "subtree")
+    sizes = found.where("subtree = 0").groupBy("host").agg(F.count_distinct("content").alias("pages"))
+    counts = found.where("subtree <> 0").groupBy("host", "subtree").agg(F.count_distinct("content").alias("count"))
+    mark, block = F.col("subtree").bitwiseAND((1 << PLACE_BITS) - 1), F.shiftright("subtree", PLACE_BITS).alias("block")
+    counts = counts.select("*", block, mark.alias("mark"))
+    often = counts.where(F.col("count") >= min_pages)
+    # A notice stands at one place of its site's articles; a sentence that authors repeat does not.
+    anywhere = counts.where("mark > 1").groupBy("block").agg(F.sum("count").alias("anywhere"))
+    notices = often.where("mark > 1").join(anywhere, "block").where(F.col("count") >= OWN_PLACE * F.col("anywhere"))
+    shares = often.where("mark <= 1").join(sizes, "host").where((F.col("mark") == 1) | (F.col("count") >= min_share * F.col("pages")))
+    common = shares.select("host", "subtree").union(notices.select("host", "subtree"))
     return found.join(common, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
 
 
@@ -212,9 +245,10 @@ def extract_text(
 ) -> DataFrame:
     """(id, url, text) of every row, text being the main text of the page.
 
-    A subtree belongs to a host's template when it is on ``min_pages`` pages with different texts; one of
-    few words must also be on ``min_share`` of them, and inside an article it never does. White space inside a block becomes one blank, blocks are joined by two
-    line ends, character references are decoded. Null and empty pages give an empty text; pages
+    A subtree belongs to a host's template when it is on ``min_pages`` pages with different texts. One of
+    few words must also be on ``min_share`` of them. A block inside an article must stand at one place,
+    and nearly all articles that have it must be of this host. White space inside a block becomes one blank, blocks are joined by two line ends,
+    character references are decoded. Null and empty pages give an empty text; pages
     without a readable host share one template; ids may be null or repeated; other columns are not
     read; an empty table gives none.
     """

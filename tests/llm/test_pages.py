@@ -64,6 +64,17 @@ def test_notices_inside_articles_and_on_few_pages_of_a_large_host(spark):
     assert all(got[i].startswith("Summary") for i in range(60))
 
 
+def test_sentences_that_authors_repeat_stay(spark):
+    often = "<p>The weather was fine on that day</p>"
+    rows = []
+    for i in range(60):
+        blocks = [f"<p>Story {i} goes on for the {n} time without an end</p>" for n in range(8)]
+        blocks.insert(i % 9, often)
+        rows.append((i, f"http://a.example/{i}", f"<article>{''.join(blocks)}</article>", "t", 1))
+    got = extract_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all("weather was fine" in r.text and r.text.count("\n\n") == 8 for r in got)
+
+
 def test_pages_table(spark, small_root):
     pages = spark.read.parquet(f"{small_root}/pages.parquet")
     for row in extract_text(pages).join(pages.withColumnRenamed("page_id", "id"), "id").collect():
