@@ -255,7 +255,8 @@ def extract_text(
     host = F.coalesce(F.lower(F.regexp_extract(named(url_col), r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
     read = pages.select(named(id_col).alias("id"), named(url_col).alias("url"), named(html_col).alias("html"), host.alias("host"))
     read = read.withColumn("page", F.xxhash64("html"))
-    templates = page_templates(read.select("host", "page", "html"), min_pages, min_share)
+    # Once stored, the size of the templates is known, and few of them are broadcast instead of shuffling pages.
+    templates = stored(page_templates(read.select("host", "page", "html"), min_pages, min_share), "page_templates")
     return read.join(templates, ["host", "page"], "left").select("id", "url", _main_texts("html", "template").alias("text"))
 
 
