@@ -26,6 +26,11 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", "BSD-2-Clause"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "BSD-3-Clause"],
+    "BSD-4-Clause": ["BSD 4-Clause License", "Original BSD License", "BSD-4-Clause"],
+    "Zlib": ["zlib License", "zlib/libpng License", "Zlib"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "BSL-1.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0", "EPL-1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "EPL-2.0"],
     "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "CC0", "Creative Commons Zero v1.0 Universal"],
     "Unlicense": ["Unlicense"],
 } | {
@@ -70,6 +75,12 @@ SENTENCES = {
     "bsd-use": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "zlib-warranty": "This software is provided 'as-is', without any express or implied warranty",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "boost-grant": 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:',
+    "epl-1-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl-2-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
 }
 #: Other wordings of known sentences.
@@ -112,6 +123,11 @@ RULES = [
     ("Apache-2.0", "header", ["apache-compliance", "apache-copy", "apache-warranty"]),
     ("BSD-2-Clause", "text", ["bsd-use", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", "text", ["bsd-use", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-4-Clause", "text", ["bsd-use", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
+    ("Zlib", "text", ["zlib-warranty", "zlib-grant"]),
+    ("BSL-1.0", "text", ["boost-grant"]),
+    ("EPL-1.0", "header", ["epl-1-terms"]),
+    ("EPL-2.0", "header", ["epl-2-terms"]),
 ]
 #: A sentence ends at a full stop or the like before white space, a colon before a line end, or a line without letters and digits,
 #: such as a blank one or one with only a comment mark.
@@ -123,6 +139,17 @@ def normal_form(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
+def usual_wording(words: Column) -> Column:
+    """A sentence in normal form without what varies: where the whole licence lies, and who holds a BSD licence's rights."""
+    pointer = " see (the )?[a-z0-9 ]{1,200}for (more |further |full )?(details|information|terms)$"
+    holder = "^neither the names? of .+ nor the names? of (its|their|the|any) contributors"
+    return (
+        F.when(F.contains(words, F.lit(" see ")), F.regexp_replace(words, pointer, ""))
+        .when(F.startswith(words, F.lit("neither the name")), F.regexp_replace(words, holder, "neither the name of the copyright holder nor the names of its contributors"))
+        .otherwise(words)
+    )
+
+
 def read_sentences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every sentence, and every line of a sentence that has several: id, text_hash, at and words.
 
@@ -138,8 +165,9 @@ def read_sentences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     parts = F.concat(F.array("col"), F.coalesce(lines, F.array().cast("array<string>")))
     each = split.select("id", "text_hash", "pos", F.posexplode(parts).alias("line", "part"))
     formed = each.select("id", "text_hash", "pos", "line", F.contains("part", F.lit("\n")).alias("wrapped"), normal_form(F.col("part")).alias("words"))
+    formed = formed.withColumn("words", usual_wording(F.col("words")))
     several = F.transform(
-        F.split(F.substring("words", len(SPDX) + 1, 1 << 20), " (?:or|and) "),
+        F.split(F.substr("words", F.lit(len(SPDX) + 1)), " (?:or|and) "),
         lambda one: F.concat(F.lit(SPDX), F.regexp_replace(one, " with .*", "")),
     )
     pieces = F.when(~F.col("wrapped") & F.startswith("words", F.lit(SPDX)), several).otherwise(F.array("words"))

@@ -64,6 +64,25 @@ def test_comment_blocks_and_other_licences(spark):
     ]
 
 
+def test_notices_as_projects_write_them(spark):
+    bsd = ["bsd-use", "bsd-source", "bsd-binary", "bsd-names"]
+    university = SENTENCES["bsd-names"].replace("the copyright holder", "the University of Somewhere, Inc")
+    texts = [
+        (20, "# Project\n\nThis project is licensed under the MIT License - see the LICENSE file for details."),
+        (21, "This project is licensed under the Apache License 2.0 - see the [LICENSE.md](LICENSE.md) file for details\n"),
+        (22, ".\n\n".join([*(SENTENCES[k] for k in bsd[:3]), university]) + "."),
+        (23, ".\n\n".join(SENTENCES[k] for k in [*bsd[:3], "bsd-advertising", "bsd-names"]) + "."),
+        (24, f"{SENTENCES['zlib-warranty']}. In no event will the authors be held liable.\n\n{SENTENCES['zlib-grant']}\n\n1. The origin"),
+        (25, "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file)"),
+        (26, " * This program and the accompanying materials are made\n * available under the terms of the Eclipse Public License 2.0\n * which is available at https://www.eclipse.org/legal/epl-2.0/\n *\n"),
+        (27, "People see the MIT License for details of a licence."),
+    ]
+    assert found(spark, texts) == [
+        (20, "MIT", "notice"), (21, "Apache-2.0", "notice"), (22, "BSD-3-Clause", "text"), (23, "BSD-4-Clause", "text"), (24, "Zlib", "text"),
+        (25, "BSL-1.0", "notice"), (26, "EPL-2.0", "header"),
+    ]
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     line = "Released under the MIT License."
     assert found(spark, [(1, line), (1, line), (None, line)]) == [(1, "MIT", "notice"), (None, "MIT", "notice")]
