@@ -138,7 +138,8 @@ def apply_rules(
     counts = measured(docs, id_col, text_col, list(group_cols))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     texts = stored(counts.withColumn("base_failed", failed).withColumns(_measures()), "text_measures")
-    ranges = usual_ranges(texts.where("not base_failed"), groups, spread, min_texts).alias("ranges")
+    # Once stored, the few limits are known to be small and broadcast, so no group is gathered in one task.
+    ranges = stored(usual_ranges(texts.where("not base_failed"), groups, spread, min_texts), "limits").alias("ranges")
     same = reduce(Column.__and__, (F.col(f"texts.{g}").eqNullSafe(F.col(f"ranges.{g}")) for g in groups))
     inside = [F.col(name) <= F.col(f"{name}_high") for name in TOLERANCES]
     inside += [F.col(name) >= F.col(f"{name}_low") for name in TWO_SIDED]
