@@ -166,7 +166,9 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     to_refine = covers.groupBy(*(F.col(f"at.{k}").alias(k) for k in KEY)).agg(
         F.collect_list(F.struct("at.first", "at.last", "bucket", "copies")).alias("anchors")
     )
+    to_refine = stored(to_refine, "texts_to_refine")
     strings = stored(texts.join(to_refine, KEY).mapInArrow(string_rows(length), STRINGS), "strings")
+    drop_stored(to_refine)
     repeated = strings.groupBy("bucket", "string").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
     repeated = stored(repeated, "repeated_strings")
     single = strings.where("copies = 1").join(repeated, ["bucket", "string"], "left_semi")
