@@ -31,6 +31,8 @@ LANES = 1024
 BLOCK_IDS = 1 << 18
 #: Words remembered by a task before it starts afresh.
 REMEMBERED = 400_000
+#: Characters of text whose new words go to the tokenizer together; a longer text goes alone.
+TOGETHER = 1 << 20
 BLOCKS = (
     "part int, start long, ids array<{kind}>, lengths array<long>, n_ids long, states binary, words binary, checksum long"
 )
@@ -84,51 +86,70 @@ class Coder:
         return ids
 
 
-def _token_rows(tokenizer: str, end_id: int):
-    """A task function that replaces texts by their ids (unsigned, 4 bytes each) with the end id."""
+def _few_texts(texts: pa.Array) -> Iterator[list[list[str]]]:
+    """The words of all texts, about ``TOGETHER`` characters of text at a time."""
+    held, size = [], 0
+    for text in texts:
+        # No token of this kind of vocabulary reaches over white space, so words are encoded once.
+        value = text.as_py() or ""
+        held.append(value.replace("\n", " ").split(" "))
+        size += len(value)
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _token_rows(tokenizer: str, end_id: int, kind: str):
+    """A task function that replaces texts by their ids, as unsigned numbers of ``kind``, with the end id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Tokenizer.from_str(tokenizer)
         encoder.encode_special_tokens = True
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
+        end = np.array([end_id], dtype=kind).tobytes()
         for batch in batches:
             rows = []
-            for text in batch.column("text"):
-                # No token of this kind of vocabulary reaches over white space, so words are encoded once.
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
+            for texts in _few_texts(batch.column("text")):
                 if len(known) > REMEMBERED:
                     known.clear()
-                new = [word for word in set(words) if word not in known]
-                known.update(zip(new, (e.ids for e in encoder.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-                ids = np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end_id,)), dtype="<u4")
-                rows.append(ids.tobytes())
+                new = [word for word in set(chain.from_iterable(texts)) if word not in known]
+                found = encoder.encode_batch_fast(new, add_special_tokens=False)
+                known.update((word, np.array(e.ids, dtype=kind).tobytes()) for word, e in zip(new, found, strict=True))
+                rows += (b"".join(map(known.__getitem__, words)) + end for words in texts)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.binary())], names=["id", "tokens"])
 
     return run
 
 
-def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for row in batch.column("tokens"):
-            found = np.bincount(np.frombuffer(row.as_buffer(), dtype="<u4"), minlength=len(counts))
-            found[: len(counts)] += counts
-            counts = found
-    ids = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], names=["token", "n"])
+def _count_rows(kind: str):
+    """A task function that counts how often every id occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for row in batch.column("tokens"):
+                found = np.bincount(np.frombuffer(row.as_buffer(), dtype=kind), minlength=len(counts))
+                found[: len(counts)] += counts
+                counts = found
+        ids = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], names=["token", "n"])
+
+    return run
 
 
-def _block_rows(coder: Coder):
-    """A task function that packs sorted documents into blocks."""
+def _block_rows(coder: Coder, kept_as: str):
+    """A task function that packs sorted documents, their ids being numbers of ``kept_as``, into blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         ids, rows, count = [], [], 0
 
         def block(kind: pa.DataType) -> pa.RecordBatch:
-            tokens = np.concatenate(rows)
+            tokens = np.concatenate(rows).astype("<u4")
             states, words = coder.encode(tokens)
             columns = [part, start, ids, [len(row) for row in rows], len(tokens), states, words, zlib.crc32(tokens.tobytes())]
             kinds = [pa.int32(), pa.int64(), pa.list_(kind), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.int64()]
@@ -140,7 +161,7 @@ def _block_rows(coder: Coder):
             kind = batch.schema.field("id").type
             for doc, tokens in zip(batch.column("id").to_pylist(), batch.column("tokens"), strict=True):
                 ids.append(doc)
-                rows.append(np.frombuffer(tokens.as_buffer(), dtype="<u4"))
+                rows.append(np.frombuffer(tokens.as_buffer(), dtype=kept_as))
                 count += len(rows[-1])
                 if count >= BLOCK_IDS:
                     yield block(kind)
@@ -188,10 +209,13 @@ def write_token_blocks(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
+    # Two bytes hold an id of most vocabularies.
+    largest = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=True).values())
+    kept_as = "<u2" if largest < 1 << 16 else "<u4"
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(named(id_col).alias("id"), named(text_col).cast("string").alias("text"))
-    tokens = stored(texts.mapInArrow(_token_rows(tokenizer, end_id), f"id {kind}, tokens binary"), "tokens")
-    counts = tokens.select("tokens").mapInArrow(_count_rows, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    tokens = stored(texts.mapInArrow(_token_rows(tokenizer, end_id, kept_as), f"id {kind}, tokens binary"), "tokens")
+    counts = tokens.select("tokens").mapInArrow(_count_rows(kept_as), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counts = stored(counts, "token_counts")
     # One row for each id of the vocabulary.
     seen = counts.toPandas()
@@ -201,7 +225,7 @@ def write_token_blocks(
     spark = docs.sparkSession
     spark.createDataFrame([(table.astype("<i8").tobytes(),)], "frequencies binary").write.parquet(f"{path}/frequencies")
     ordered = tokens.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("tokens"))
-    ordered.mapInArrow(_block_rows(Coder(table)), BLOCKS.format(kind=kind)).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(_block_rows(Coder(table), kept_as), BLOCKS.format(kind=kind)).write.parquet(f"{path}/blocks")
     drop_stored(tokens, counts)
 
 

@@ -53,6 +53,10 @@ def test_odd_rows(spark, tokenizer_file, tmp_path):
     write_token_blocks(docs, f"{tmp_path}/odd", tokenizer_file)
     got = read_token_blocks(spark, f"{tmp_path}/odd").orderBy("start").collect()
     assert [(r.id, r.start, len(r.tokens) // 4, zlib.crc32(r.tokens)) for r in got] == expected(tokenizer_file, rows)
+    # An end id over two bytes makes all ids wider.
+    write_token_blocks(docs, f"{tmp_path}/wide", tokenizer_file, end_id=70_000)
+    wide = read_token_blocks(spark, f"{tmp_path}/wide").orderBy("start").collect()
+    assert [r.tokens for r in wide] == [r.tokens[:-4] + (70_000).to_bytes(4, "little") for r in got]
     write_token_blocks(docs.where(F.lit(False)), f"{tmp_path}/none", tokenizer_file)
     assert read_token_blocks(spark, f"{tmp_path}/none").count() == 0
 
