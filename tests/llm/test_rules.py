@@ -42,7 +42,7 @@ def test_verdicts_follow_labels(spark, root):
     labels = spark.read.parquet(f"{root}/labels.parquet")
     found = apply_rules(docs).join(labels, F.col("id") == F.col("doc_id")).where("not base_failed")
     kept = {r.quality: r.kept for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert kept[1] > 0.98 and kept[0] < 0.1
+    assert kept[1] > 0.98 and kept[0] < 0.05
 
 
 def test_every_rule_rejects(spark):
@@ -53,8 +53,9 @@ def test_every_rule_rejects(spark):
     unique = [" ".join(text(900 + i, 5)) for i in range(12)]
     passage = text(990, 10)
     odd = {
-        "symbols_per_word": " ".join(text(901, 80)) + " " + "#" * 40,
+        "marks_per_word": " ".join(text(901, 80)) + " " + "#" * 40,
         "word_length": " ".join(word * 2 for word in text(902, 80)),
+        "variety": " ".join(word for word in text(905, 16) for _ in range(5)),
         "repeated_lines": "\nread more\n".join(unique),
         "repeated_words": " ".join([*passage, *text(903, 30), *passage, *text(904, 30)]),
     }
@@ -65,6 +66,20 @@ def test_every_rule_rejects(spark):
         assert not got[i].base_failed and not got[i].kept, name
 
 
+def test_limits_follow_the_habits_of_a_group(spark):
+    """Made-up texts: in one source every list repeats its heading, in the other hardly any text does."""
+
+    def text(i: int, repeats: int) -> str:
+        lines = [" ".join(f"w{i * 1000 + line * 10 + k:06}" for k in range(6)) for line in range(12)]
+        return "\n".join([*lines, *["see also"] * (repeats + 1)]) if repeats else "\n".join(lines)
+
+    rows = [(i, text(i, 4 + i % 5), "en", "lists", None, None) for i in range(100)]
+    rows += [(i, text(i, i % 2), "en", "prose", None, None) for i in range(100, 300)]
+    rows += [(300, text(300, 7), "en", "lists", None, None), (301, text(301, 7), "en", "prose", None, None)]
+    got = {r.id: r.kept for r in apply_rules(spark.createDataFrame(rows, SCHEMA), min_texts=50).collect()}
+    assert [i for i, kept in got.items() if not kept] == [301]
+
+
 def test_null_and_repeated_ids(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text, None, None, None, None), (1, text, None, None, None, None), (None, text, "en", None, None, 0)], SCHEMA)
