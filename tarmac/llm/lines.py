@@ -1,10 +1,11 @@
 """Removal of lines that are nearly equal to an earlier line of the corpus.
 
-An exact set-similarity join. A line is the set of its shingles, ordered from rare to common. Two
-sets that are similar enough share a shingle among the first few of each (prefix filter), at places
-that leave room for the rest of the overlap (positional filter), and have nearly equal sizes
-(length filter). Pairs that pass are verified on their whole sets. Lines with the same set are one
-set from the start, so a line copied a million times takes part once.
+An exact set-similarity join. A line is the set of its tokens, ordered from rare to common; a token
+is a word or a shingle of several words. Two sets that are similar enough share a token among the
+first few of each (prefix filter), at places that leave room for the rest of the overlap (positional
+filter), and have nearly equal sizes (length filter). Pairs that pass are verified on their whole
+sets. Lines with the same set are one set from the start, so a line copied a million times takes
+part once.
 """
 
 from __future__ import annotations
@@ -296,7 +297,7 @@ def similar_pairs(pairs: DataFrame, whole: DataFrame, threshold: float) -> DataF
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, shingle_words: int = 5
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, shingle_words: int = 1
 ) -> DataFrame:
     """Lines to remove: id, text_hash (of the whole text) and lines, an array of line numbers from 0."""
     text = named(text_col)
@@ -341,13 +342,13 @@ def repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, shingle_words: int = 5
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, shingle_words: int = 1
 ) -> DataFrame:
     """The rows of ``docs`` with repeated lines taken out of their text.
 
-    A line goes when its shingles of ``shingle_words`` words have a Jaccard similarity of
-    ``threshold`` or more with those of a line that comes earlier by id, then by line number. A line
-    of fewer words is one shingle. Lines end at ``\\n``, words at any ASCII white space; lines
+    A line goes when its words, or its shingles of ``shingle_words`` words, have a Jaccard similarity
+    of ``threshold`` or more with those of a line that comes earlier by id, then by line number. A
+    line of fewer words than a shingle has is one shingle. Lines end at ``\\n``, words at any ASCII white space; lines
     without a word stay. All columns and rows are kept: a document whose every line occurred before
     ends with an empty text, a null text stays null. Rows with a null id come last. Rows that share
     an id and a line number, such as repeated rows, don't remove that line from each other.

@@ -79,7 +79,7 @@ def test_documents(spark, small_root):
     docs = spark.read.parquet(f"{small_root}/documents.parquet")
     rows = docs.orderBy("doc_id").collect()
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
-    want = brute([(r.doc_id, r.text) for r in rows], 5, 0.8)
+    want = brute([(r.doc_id, r.text) for r in rows], 1, 0.8)
     assert [got[r.doc_id] for r in rows] == want
     assert want != [r.text for r in rows]
 
