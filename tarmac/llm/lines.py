@@ -3,7 +3,8 @@
 An exact set-similarity join. A line is the set of its tokens, ordered from rare to common; a token
 is a word or a shingle of several words. Two sets that are similar enough share a token among the
 first few of each (prefix filter), at places that leave room for the rest of the overlap (positional
-filter), and have nearly equal sizes (length filter). Pairs that pass are verified on their whole
+filter), and have nearly equal sizes (length filter). A 64-bit summary of each set rules out most pairs
+that share common words only. Pairs that pass are verified on their whole
 sets. Lines with the same set are one set from the start, so a line copied a million times takes
 part once.
 """
@@ -35,7 +36,7 @@ IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 BYTE_VALUES = combine(np.arange(256, dtype=np.uint64), np.ones(1, dtype=np.uint64)) * IN_WORD
 #: Sets that share a shingle are first compared with the earliest of them from this number on.
 CROWD = 32
-LINES = "id {kind}, text_hash long, line int, set_id long, size int, prefix array<long>"
+LINES = "id {kind}, text_hash long, line int, set_id long, size int, bits long, prefix array<long>"
 SETS = "set_id long, shingles array<long>"
 
 
@@ -175,6 +176,7 @@ def line_rows(width: int, levels: np.ndarray, threshold: float):
                 lengths = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
                 place = np.arange(len(shingles)) - np.repeat(begins, sizes)
                 prefix = shingles[place < np.repeat(lengths, sizes)]
+                bits = np.bitwise_or.reduceat(np.uint64(1) << (shingles & np.uint64(63)), begins)
                 rows = pa.array(of)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -183,9 +185,10 @@ def line_rows(width: int, levels: np.ndarray, threshold: float):
                         pa.array(at.astype(np.int32)),
                         pa.array(identity.view(np.int64)),
                         pa.array(sizes.astype(np.int32)),
+                        pa.array(bits.view(np.int64)),
                         _lists(prefix, lengths),
                     ],
-                    names=["id", "text_hash", "line", "set_id", "size", "prefix"],
+                    names=["id", "text_hash", "line", "set_id", "size", "bits", "prefix"],
                 )
 
     return run
@@ -222,15 +225,32 @@ def _rarity(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def shared_shingles(sets: DataFrame) -> DataFrame:
-    """(shingle, set_id, size, i, crowd) for every prefix shingle that two or more sets have; ``i`` is its place.
+    """(shingle, set_id, size, bits, i, crowd) for every prefix shingle that two or more sets have; ``i`` is its place.
 
     Most shingles occur once and go here. A crowd is ``CROWD`` or more sets with a common shingle,
     such as the variants of one line in thousands of near copies.
     """
-    members = sets.select("set_id", "size", F.posexplode("prefix").alias("i", "shingle"))
+    members = sets.select("set_id", "size", "bits", F.posexplode("prefix").alias("i", "shingle"))
     groups = stored(members.groupBy("shingle").count().where("count > 1"), "shared_shingles")
     crowd = (F.col("count") >= CROWD).alias("crowd")
-    return stored(members.join(groups, "shingle").select("shingle", "set_id", "size", "i", crowd), "shared_by_lines")
+    return stored(members.join(groups, "shingle").select("shingle", "set_id", "size", "bits", "i", crowd), "shared_by_lines")
+
+
+def needed_overlap(sizes: Column, threshold: float) -> Column:
+    """Shingles that two similar sets with so many shingles together must share."""
+    return F.ceil(threshold / (1 + threshold) * sizes - F.lit(1e-9))
+
+
+def room_for_overlap(threshold: float) -> Column:
+    """Length and positional filter for sets of ``n`` and ``m`` shingles that share those at ``i`` and ``j``.
+
+    Every shingle sets one of 64 bits. Bits that only one set has (``p``, ``q``) are shingles that the other lacks.
+    """
+    n, m, p, q = map(F.col, "nmpq")
+    alone = [F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in ((p, q), (q, p))]
+    lengths = F.least(n, m) >= threshold * F.greatest(n, m) - F.lit(1e-9)
+    most = F.least(n - F.col("i"), m - F.col("j"), n - alone[0], m - alone[1])
+    return lengths & (most >= needed_overlap(n + m, threshold))
 
 
 def candidate_pairs(members: DataFrame, threshold: float, settled: Column | None = None) -> DataFrame:
@@ -240,38 +260,36 @@ def candidate_pairs(members: DataFrame, threshold: float, settled: Column | None
     larger set covers so much of the smaller one that fewer of its first shingles need a look.
     Pairs of two ``settled`` sets are left out.
     """
-    both = threshold / (1 + threshold)
-
-    def need(size: Column) -> Column:
-        return F.ceil(both * size - F.lit(1e-9))
-
-    def side(name: str, size: str, place: str, done: str) -> list[Column]:
-        columns = {name: F.col("set_id"), size: F.col("size"), place: F.col("i"), done: F.lit(False) if settled is None else settled}
+    def side(name: str, size: str, bits: str, place: str, done: str) -> list[Column]:
+        columns = {name: F.col("set_id"), size: F.col("size"), bits: F.col("bits"), place: F.col("i")}
+        columns[done] = F.lit(False) if settled is None else settled
         return [F.col("shingle"), *(column.alias(new) for new, column in columns.items())]
 
-    first = F.greatest(F.lit(1), F.col("size") - need(2 * F.col("size")) + 1)
-    small = members.where(F.col("i") < first).select(side("small", "n", "i", "a"))
-    large = members.select(side("large", "m", "j", "b"))
+    first = F.greatest(F.lit(1), F.col("size") - needed_overlap(2 * F.col("size"), threshold) + 1)
+    small = members.where(F.col("i") < first).select(side("small", "n", "p", "i", "a"))
+    large = members.select(side("large", "m", "q", "j", "b"))
     n, m = F.col("n"), F.col("m")
     passed = (
         ((n < m) | (n == m) & (F.col("small") < F.col("large")))
         & ~(F.col("a") & F.col("b"))
-        & (n >= threshold * m - F.lit(1e-9))
-        & (F.least(n - F.col("i"), m - F.col("j")) >= need(n + m))
+        & room_for_overlap(threshold)
     )
     return small.join(large, "shingle").where(passed).select("small", "large").distinct()
 
 
-def pairs_with_earliest(crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (small, large) of each set with the earliest set of every crowd it is in.
+def pairs_with_earliest(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (small, large) of each set with the earliest set of every crowd it is in, if lengths and places allow.
 
-    Most of a crowd resemble the earliest, and are settled without a comparison among themselves.
+    In a crowd of variants most resemble the earliest, and are settled without a comparison among themselves.
     """
-    dated = crowded.select("shingle", "set_id").join(sets.select("set_id", "at"), "set_id")
-    earliest = dated.groupBy("shingle").agg(F.min(F.struct("at", "set_id")).alias("first"))
-    earliest = stored(earliest.select("shingle", F.col("first.set_id").alias("small")), "earliest_lines")
-    pairs = crowded.withColumnRenamed("set_id", "large").join(earliest, "shingle").where("small <> large")
-    return pairs.select("small", "large").distinct()
+    dated = crowded.drop("crowd").join(sets.select("set_id", "at"), "set_id")
+    earliest = dated.groupBy("shingle").agg(F.min(F.struct("at", "set_id", "size", "bits", "i")).alias("first"))
+    names = ["shingle", "set_id", "size", "bits", "i"]
+    earliest = earliest.select("shingle", *(f"first.{name}" for name in names[1:])).toDF("shingle", "small", "n", "p", "i")
+    earliest = stored(earliest, "earliest_lines")
+    others = crowded.select(names).toDF("shingle", "large", "m", "q", "j")
+    pairs = others.join(earliest, "shingle")
+    return pairs.where((F.col("small") != F.col("large")) & room_for_overlap(threshold)).select("small", "large").distinct()
 
 
 def whole_sets(pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
@@ -309,22 +327,22 @@ def repeated_lines(
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "line", "text_hash")
     sets = stored(
         lines.groupBy("set_id", "size").agg(
-            F.count("*").alias("copies"), F.min(place).alias("at"), F.first("prefix").alias("prefix")
+            F.count("*").alias("copies"), F.min(place).alias("at"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix")
         ),
         "line_classes",
     )
     members = shared_shingles(sets)
     crowded = members.where("crowd")
     few = candidate_pairs(members.where("not crowd"), threshold).withColumn("to_earliest", F.lit(False))
-    pairs = few.union(pairs_with_earliest(crowded, sets).withColumn("to_earliest", F.lit(True)))
+    pairs = few.union(pairs_with_earliest(crowded, sets, threshold).withColumn("to_earliest", F.lit(True)))
     pairs = stored(pairs, "line_pairs")
-    # Every set of a crowd is in a pair with the earliest or is itself the earliest.
     whole = whole_sets(pairs, texts, sets, shingle_words, levels)
     similar = stored(similar_pairs(pairs, whole, threshold), "similar_lines")
     # Whatever resembles the earliest of its crowd has an earlier match: it is settled.
     settled = similar.where("to_earliest").select(F.col("large").alias("set_id"), F.lit(True).alias("settled")).distinct()
     open_sets = crowded.join(settled, "set_id", "left")
-    rest = candidate_pairs(open_sets, threshold, F.coalesce("settled", F.lit(False)))
+    rest = stored(candidate_pairs(open_sets, threshold, F.coalesce("settled", F.lit(False))), "pairs_in_crowds")
+    whole = whole_sets(rest, texts, sets, shingle_words, levels)
     rest = stored(similar_pairs(rest, whole, threshold), "similar_in_crowds")
     pairs = similar.select("small", "large").union(rest.select("small", "large"))
     linked = pairs.union(pairs.select("large", "small")).toDF("set_id", "other")
