@@ -3,8 +3,8 @@
 An exact set-similarity join. A line is the set of its tokens, ordered from rare to common; a token
 is a word or a shingle of several words. Two sets that are similar enough share a token among the
 first few of each (prefix filter), at places that leave room for the rest of the overlap (positional
-filter), and have nearly equal sizes (length filter). A 64-bit summary of each set rules out most pairs
-that share common words only. Pairs that pass are verified on their whole
+filter), and have nearly equal sizes (length filter). Summaries of each set, one of 64 bits and then one of
+256, rule out most pairs that share common words only. Pairs that pass are verified on their whole
 sets. Lines with the same set are one set from the start, so a line copied a million times takes
 part once.
 """
@@ -12,7 +12,7 @@ part once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,9 @@ IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 BYTE_VALUES = combine(np.arange(256, dtype=np.uint64), np.ones(1, dtype=np.uint64)) * IN_WORD
 #: Sets that share a shingle are first compared with the earliest of them from this number on.
 CROWD = 32
-LINES = "id {kind}, text_hash long, line int, set_id long, size int, bits long, prefix array<long>"
+#: Numbers of 64 bits in the longer summary of a set, a power of two.
+SUMMARY_PARTS = 4
+LINES = "id {kind}, text_hash long, line int, set_id long, size int, summary array<long>, prefix array<long>"
 SETS = "set_id long, shingles array<long>"
 
 
@@ -176,7 +178,9 @@ def line_rows(width: int, levels: np.ndarray, threshold: float):
                 lengths = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
                 place = np.arange(len(shingles)) - np.repeat(begins, sizes)
                 prefix = shingles[place < np.repeat(lengths, sizes)]
-                bits = np.bitwise_or.reduceat(np.uint64(1) << (shingles & np.uint64(63)), begins)
+                bit, part = np.uint64(1) << (shingles & np.uint64(63)), shingles >> np.uint64(6) & np.uint64(SUMMARY_PARTS - 1)
+                parts = [np.bitwise_or.reduceat(bit * (part == i), begins) for i in range(SUMMARY_PARTS)]
+                summary = np.stack(parts, axis=1).ravel()
                 rows = pa.array(of)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -185,10 +189,10 @@ def line_rows(width: int, levels: np.ndarray, threshold: float):
                         pa.array(at.astype(np.int32)),
                         pa.array(identity.view(np.int64)),
                         pa.array(sizes.astype(np.int32)),
-                        pa.array(bits.view(np.int64)),
+                        _lists(summary, np.full(len(sizes), SUMMARY_PARTS)),
                         _lists(prefix, lengths),
                     ],
-                    names=["id", "text_hash", "line", "set_id", "size", "bits", "prefix"],
+                    names=["id", "text_hash", "line", "set_id", "size", "summary", "prefix"],
                 )
 
     return run
@@ -230,10 +234,14 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
     Most shingles occur once and go here. A crowd is ``CROWD`` or more sets with a common shingle,
     such as the variants of one line in thousands of near copies.
     """
-    members = sets.select("set_id", "size", "bits", F.posexplode("prefix").alias("i", "shingle"))
+    bits = reduce(Column.bitwiseOR, (F.col("summary")[i] for i in range(SUMMARY_PARTS)))
+    members = sets.select("set_id", "size", bits.alias("bits"), F.posexplode("prefix").alias("i", "shingle"))
     groups = stored(members.groupBy("shingle").count().where("count > 1"), "shared_shingles")
     crowd = (F.col("count") >= CROWD).alias("crowd")
-    return stored(members.join(groups, "shingle").select("shingle", "set_id", "size", "bits", "i", crowd), "shared_by_lines")
+    shared = members.join(groups, "shingle").select("shingle", "set_id", "size", "bits", "i", crowd)
+    shared = stored(shared, "shared_by_lines")
+    drop_stored(groups)
+    return shared
 
 
 def needed_overlap(sizes: Column, threshold: float) -> Column:
@@ -241,13 +249,18 @@ def needed_overlap(sizes: Column, threshold: float) -> Column:
     return F.ceil(threshold / (1 + threshold) * sizes - F.lit(1e-9))
 
 
+def bits_alone(a: Column, b: Column) -> Column:
+    """How many bits ``a`` has that ``b`` lacks."""
+    return F.bit_count(a.bitwiseAND(F.bitwise_not(b)))
+
+
 def room_for_overlap(threshold: float) -> Column:
     """Length and positional filter for sets of ``n`` and ``m`` shingles that share those at ``i`` and ``j``.
 
     Every shingle sets one of 64 bits. Bits that only one set has (``p``, ``q``) are shingles that the other lacks.
     """
     n, m, p, q = map(F.col, "nmpq")
-    alone = [F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in ((p, q), (q, p))]
+    alone = [bits_alone(a, b) for a, b in ((p, q), (q, p))]
     lengths = F.least(n, m) >= threshold * F.greatest(n, m) - F.lit(1e-9)
     most = F.least(n - F.col("i"), m - F.col("j"), n - alone[0], m - alone[1])
     return lengths & (most >= needed_overlap(n + m, threshold))
@@ -314,6 +327,44 @@ def similar_pairs(pairs: DataFrame, whole: DataFrame, threshold: float) -> DataF
     return joined.where(similar).drop("a", "b")
 
 
+def when(place: str) -> Column:
+    """What decides which of two lines comes first."""
+    return F.struct(f"{place}.no_id", f"{place}.id", f"{place}.line")
+
+
+def with_later(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs whose long summaries leave room for the overlap, with ``later``, the set that first occurs after the other.
+
+    Pairs that begin at one place are left out, for neither comes later.
+    """
+    places = sets.select("set_id", when("at").alias("place"), "size", "summary")
+    dated = pairs.join(places.toDF("small", "a", "n", "p"), "small").join(places.toDF("large", "b", "m", "q"), "large")
+    only_p, only_q = (
+        sum(bits_alone(F.col(x)[i], F.col(y)[i]) for i in range(SUMMARY_PARTS)) for x, y in (("p", "q"), ("q", "p"))
+    )
+    n, m = F.col("n"), F.col("m")
+    room = F.least(n - only_p, m - only_q) >= needed_overlap(n + m, threshold)
+    later = F.when(F.col("a") > F.col("b"), F.col("small")).otherwise(F.col("large"))
+    return dated.where(room & (F.col("a") != F.col("b"))).select("small", "large", later.alias("later"))
+
+
+def later_sets(
+    pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, levels: np.ndarray, threshold: float
+) -> DataFrame:
+    """set_id of every set that is similar to an earlier one it is paired with."""
+    whole = whole_sets(pairs, texts, sets, width, levels)
+    found = stored(similar_pairs(pairs, whole, threshold).select(F.col("later").alias("set_id")).distinct(), "similar_lines")
+    drop_stored(whole)
+    return found
+
+
+def slimmer(table: DataFrame, columns: list[str], purpose: str) -> DataFrame:
+    """Some columns of a stored table, which they replace on disk."""
+    kept = stored(table.select(columns), purpose)
+    drop_stored(table)
+    return kept
+
+
 def repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, shingle_words: int = 1
 ) -> DataFrame:
@@ -327,35 +378,31 @@ def repeated_lines(
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "line", "text_hash")
     sets = stored(
         lines.groupBy("set_id", "size").agg(
-            F.count("*").alias("copies"), F.min(place).alias("at"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix")
+            F.count("*").alias("copies"), F.min(place).alias("at"), *(F.first(c).alias(c) for c in ("summary", "prefix"))
         ),
         "line_classes",
     )
+    lines = slimmer(lines, ["id", "text_hash", "line", "set_id"], "line_places")
     members = shared_shingles(sets)
+    sets = slimmer(sets, ["set_id", "copies", "at", "size", "summary"], "set_places")
     crowded = members.where("crowd")
-    few = candidate_pairs(members.where("not crowd"), threshold).withColumn("to_earliest", F.lit(False))
-    pairs = few.union(pairs_with_earliest(crowded, sets, threshold).withColumn("to_earliest", F.lit(True)))
-    pairs = stored(pairs, "line_pairs")
-    whole = whole_sets(pairs, texts, sets, shingle_words, levels)
-    similar = stored(similar_pairs(pairs, whole, threshold), "similar_lines")
-    # Whatever resembles the earliest of its crowd has an earlier match: it is settled.
-    settled = similar.where("to_earliest").select(F.col("large").alias("set_id"), F.lit(True).alias("settled")).distinct()
-    open_sets = crowded.join(settled, "set_id", "left")
-    rest = stored(candidate_pairs(open_sets, threshold, F.coalesce("settled", F.lit(False))), "pairs_in_crowds")
-    whole = whole_sets(rest, texts, sets, shingle_words, levels)
-    rest = stored(similar_pairs(rest, whole, threshold), "similar_in_crowds")
-    pairs = similar.select("small", "large").union(rest.select("small", "large"))
-    linked = pairs.union(pairs.select("large", "small")).toDF("set_id", "other")
-    others = sets.select(F.col("set_id").alias("other"), F.col("at").alias("other_at"))
-    earlier = linked.join(others, "other").groupBy("set_id").agg(F.min("other_at").alias("other_at"))
-    first = sets.join(earlier, "set_id", "left").where("copies > 1 or other_at < at")
-    first = first.select("set_id", F.least("at", "other_at").alias("first_at"))
+    pairs = candidate_pairs(members.where("not crowd"), threshold).union(pairs_with_earliest(crowded, sets, threshold))
+    pairs = stored(with_later(pairs.distinct(), sets, threshold), "line_pairs")
+    settled = later_sets(pairs, texts, sets, shingle_words, levels, threshold)
+    # One earlier match settles a set, so only the others are compared with their whole crowd.
+    done = settled.select("set_id", F.lit(True).alias("settled"))
+    rest = candidate_pairs(crowded.join(done, "set_id", "left"), threshold, F.coalesce("settled", F.lit(False)))
+    rest = with_later(rest.join(pairs, ["small", "large"], "left_anti"), sets, threshold)
+    rest = stored(rest.join(settled, rest["later"] == settled["set_id"], "left_anti"), "pairs_in_crowds")
+    drop_stored(members, pairs)
+    settled = settled.union(later_sets(rest, texts, sets, shingle_words, levels, threshold)).withColumn("settled", F.lit(True))
+    first = sets.join(settled, "set_id", "left").where("copies > 1 or settled")
+    first = first.select("set_id", "settled", F.col("at").alias("first_at"))
     # Only the id and the line number decide which of two lines comes later.
     later = lines.select("id", "text_hash", "line", "set_id", place.alias("at")).join(first, "set_id")
-    when = lambda c: F.struct(f"{c}.no_id", f"{c}.id", f"{c}.line")
-    out = later.where(when("at") > when("first_at")).groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines"))
-    out = stored(out, "repeated_lines")
-    drop_stored(lines)
+    gone = F.col("settled").isNotNull() | (when("at") > when("first_at"))
+    out = stored(later.where(gone).groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines")), "repeated_lines")
+    drop_stored(lines, sets, rest)
     return out
 
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.llm import lines
 from tarmac.llm.lines import drop_repeated_lines, line_blocks
 
 SCHEMA = "doc_id long, text string, lines string, found string, set_id int"
@@ -66,6 +67,16 @@ def test_crowds_of_similar_lines(spark, monkeypatch):
     assert [r.text for r in sorted(drop_repeated_lines(table, shingle_words=1).collect())] == brute(docs, 1, 0.8)
 
 
+def test_long_lines_of_common_words_are_ruled_out_early(spark, monkeypatch):
+    compared, similar_pairs = [], lines.similar_pairs
+    monkeypatch.setattr(lines, "similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or similar_pairs(pairs, *rest))
+    rng, words = random.Random(5), [f"w{i}" for i in range(260)]
+    docs = [(i, " ".join(rng.sample(words, 130))) for i in range(60)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_repeated_lines(table).collect()) == docs
+    assert sum(compared) < 20
+
+
 def test_null_and_repeated_ids(spark):
     line = "one two three four five six"
     rows = [(7, line), (7, line), (None, line), (9, f"{line}\nother"), (9, None)]
