@@ -33,22 +33,24 @@ from tarmac.sources import tables
 # Folders by month of the weather enrichment, and the month of flights without a departure time.
 MONTH = "_month"
 NO_MONTH = "none"
+# Files that one batch takes together. Every batch has a cost of its own, so their number follows the data, not the files.
+BATCH_BYTES = 1 << 30
 
 
-def flight_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def flight_stream(spark: SparkSession, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Flight files landing in ``landing_dir``, read as a stream, oldest first."""
     return (
         spark.readStream.schema(tables.FLIGHT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing_dir)
     )
 
 
-def weather_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def weather_stream(spark: SparkSession, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Weather files landing in ``landing_dir``, read as a stream, oldest first."""
     return (
         spark.readStream.schema(tables.WEATHER_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing_dir)
     )
 
