@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -184,6 +185,19 @@ def test_deep_trees_fit_and_repeat(spark):
     assert all(r.prediction is not None for r in model.transform(odd).collect())
 
 
+def test_rows_are_dealt_evenly_to_trees_that_draw_few(spark, monkeypatch):
+    drawn = []
+    data = spark.range(20_000).selectExpr("cast(id % 7 as string) k", "cast(id as double) a", "cast(id % 50 as double) y")
+    grouped = type(data).groupBy
+    monkeypatch.setattr(type(data), "groupBy", lambda df, *by: (by == ("tree",) and drawn.append(df)) or grouped(df, *by))
+    fit_trees(data, "y", ["k"], ["a"], num_trees=30, rows_per_tree=1_000)
+    rows = drawn[0].groupBy("tree").agg(F.sum("times").alias("n")).collect()
+    assert sorted(r.tree for r in rows) == list(range(30))
+    assert all(850 < r.n < 1_150 for r in rows)
+    offered = re.search(r"sequence\(0, (\d+)", drawn[0]._jdf.queryExecution().analyzed().toString())
+    assert int(offered[1]) < 3
+
+
 def test_inbound_legs(spark, small_root):
     flights = tables.flights(spark, small_root)
     rows = flights.collect()
