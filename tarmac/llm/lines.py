@@ -1,12 +1,13 @@
 """Removal of lines that are nearly equal to an earlier line of the corpus.
 
 An exact set-similarity join. A line is the set of its tokens, ordered from rare to common; a token
-is a word or a shingle of several words. Two sets that are similar enough share a token among the
-first few of each (prefix filter), at places that leave room for the rest of the overlap (positional
-filter), and have nearly equal sizes (length filter). Summaries of each set, one of 64 bits and then one of
-256, rule out most pairs that share common words only. Pairs that pass are verified on their whole
-sets. Lines with the same set are one set from the start, so a line copied a million times takes
-part once.
+is a word or a shingle of several words. The few tokens in which two similar sets differ cut this order
+into a few pieces, so two neighbouring tokens near its start are the same in both (see :func:`run_length`).
+Such runs are far rarer than single words, and the pairs to look at stay few as a corpus grows. The two
+runs must lie at places that leave room for the rest of the overlap (positional filter), and the sets
+must have nearly equal sizes (length filter). Summaries of each set, one of 64 bits and then one of 256,
+rule out most other pairs. Pairs that pass are verified on their whole sets. Lines with the same set are
+one set from the start, so a line copied a million times takes part once.
 """
 
 from __future__ import annotations
@@ -34,11 +35,13 @@ BLOCK_BYTES = 1 << 16
 #: Whether a byte belongs to a word, and the number that stands for it in hashes.
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 BYTE_VALUES = combine(np.arange(256, dtype=np.uint64), np.ones(1, dtype=np.uint64)) * IN_WORD
-#: Sets that share a shingle are first compared with the earliest of them from this number on.
+#: Sets that share a run are first compared with the earliest of them from this number on.
 CROWD = 32
+#: Large tables are shuffled in so many parts, one after the other, which bounds the disk that shuffles take.
+SHUFFLE_PARTS = 3
 #: Numbers of 64 bits in the longer summary of a set, a power of two.
 SUMMARY_PARTS = 4
-LINES = "id {kind}, text_hash long, line int, set_id long, size int, summary array<long>, prefix array<long>"
+LINES = "id {kind}, text_hash long, line int, set_id long, size int, summary array<long>, runs array<long>"
 SETS = "set_id long, shingles array<long>"
 
 
@@ -165,8 +168,31 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
+def run_length(threshold: float) -> int:
+    """How many neighbouring tokens two similar sets are sure to share.
+
+    With ``h`` tokens in one set only, the others form ``h + 1`` pieces at most, and one piece has two tokens
+    if ``h + 2`` are shared. From a similarity of 0.75 on, that holds for all sets that differ at all.
+    """
+    return 2 if threshold >= 0.75 else 1
+
+
+def first_runs(shingles: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Runs near the start of every ordered set, and their number in each; two similar sets have one in common.
+
+    A set of ``n`` tokens has at most ``(1 - threshold) * n`` that a similar one lacks, and as many differ in
+    all if the other set is the smaller one. Among the first tokens looked at, enough for a run are then shared.
+    """
+    length = run_length(threshold)
+    looked_at = np.floor(length * (1 - threshold) * sizes + 1e-6).astype(np.int64) + length
+    counts = np.maximum(np.minimum(looked_at, sizes) - length + 1, 0)
+    place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    begins = np.flatnonzero(place < np.repeat(counts, sizes))
+    return (shingles[begins] if length == 1 else combine(shingles[begins], shingles[begins + 1])), counts
+
+
 def line_rows(width: int, levels: np.ndarray, threshold: float):
-    """A task function that lists every line with the identity, size and prefix of its set."""
+    """A task function that lists every line with the identity, size and first runs of its set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,9 +201,6 @@ def line_rows(width: int, levels: np.ndarray, threshold: float):
                 begins = np.cumsum(sizes) - sizes
                 mixed = combine(shingles, np.zeros(1, dtype=np.uint64))
                 identity = combine(np.add.reduceat(mixed, begins), np.bitwise_xor.reduceat(shingles, begins))
-                lengths = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
-                place = np.arange(len(shingles)) - np.repeat(begins, sizes)
-                prefix = shingles[place < np.repeat(lengths, sizes)]
                 bit, part = np.uint64(1) << (shingles & np.uint64(63)), shingles >> np.uint64(6) & np.uint64(SUMMARY_PARTS - 1)
                 parts = [np.bitwise_or.reduceat(bit * (part == i), begins) for i in range(SUMMARY_PARTS)]
                 summary = np.stack(parts, axis=1).ravel()
@@ -190,9 +213,9 @@ def line_rows(width: int, levels: np.ndarray, threshold: float):
                         pa.array(identity.view(np.int64)),
                         pa.array(sizes.astype(np.int32)),
                         _lists(summary, np.full(len(sizes), SUMMARY_PARTS)),
-                        _lists(prefix, lengths),
+                        _lists(*first_runs(shingles, sizes, threshold)),
                     ],
-                    names=["id", "text_hash", "line", "set_id", "size", "summary", "prefix"],
+                    names=["id", "text_hash", "line", "set_id", "size", "summary", "runs"],
                 )
 
     return run
@@ -228,20 +251,35 @@ def _rarity(texts: DataFrame, width: int) -> np.ndarray:
     return levels
 
 
-def shared_shingles(sets: DataFrame) -> DataFrame:
-    """(shingle, set_id, size, bits, i, crowd) for every prefix shingle that two or more sets have; ``i`` is its place.
+def in_parts(table: DataFrame, key: str) -> list[DataFrame]:
+    """The rows of a table in ``SHUFFLE_PARTS`` parts; those with the same number as key are together."""
+    return [table.where(F.pmod(key, F.lit(SHUFFLE_PARTS)) == part) for part in range(SHUFFLE_PARTS)]
 
-    Most shingles occur once and go here. A crowd is ``CROWD`` or more sets with a common shingle,
-    such as the variants of one line in thousands of near copies.
+
+def line_classes(lines: DataFrame, place: Column) -> DataFrame:
+    """One row for each distinct set, with its number of lines and the first place it occurs ``at``."""
+    first = [F.first(c).alias(c) for c in ("summary", "runs")]
+    columns = [F.count("*").alias("copies"), F.min(place).alias("at"), *first]
+    parts = [stored(some.groupBy("set_id", "size").agg(*columns), "line_classes") for some in in_parts(lines, "set_id")]
+    return reduce(DataFrame.union, parts)
+
+
+def shared_runs(sets: DataFrame) -> DataFrame:
+    """(run, set_id, size, bits, i, crowd) for every first run that two or more sets have; ``i`` is its place.
+
+    Most runs occur once and go here. A crowd is ``CROWD`` or more sets with a common run, such as
+    the variants of one line in thousands of near copies.
     """
     bits = reduce(Column.bitwiseOR, (F.col("summary")[i] for i in range(SUMMARY_PARTS)))
-    members = sets.select("set_id", "size", bits.alias("bits"), F.posexplode("prefix").alias("i", "shingle"))
-    groups = stored(members.groupBy("shingle").count().where("count > 1"), "shared_shingles")
+    members = sets.select("set_id", "size", bits.alias("bits"), "runs")
+    members = members.select("set_id", "size", "bits", F.posexplode("runs").alias("i", "run"))
     crowd = (F.col("count") >= CROWD).alias("crowd")
-    shared = members.join(groups, "shingle").select("shingle", "set_id", "size", "bits", "i", crowd)
-    shared = stored(shared, "shared_by_lines")
-    drop_stored(groups)
-    return shared
+    parts = []
+    for some in in_parts(members, "run"):
+        groups = stored(some.groupBy("run").count().where("count > 1"), "shared_runs")
+        parts.append(stored(some.join(groups, "run").select("run", "set_id", "size", "bits", "i", crowd), "shared_by_lines"))
+        drop_stored(groups)
+    return reduce(DataFrame.union, parts)
 
 
 def needed_overlap(sizes: Column, threshold: float) -> Column:
@@ -255,39 +293,28 @@ def bits_alone(a: Column, b: Column) -> Column:
 
 
 def room_for_overlap(threshold: float) -> Column:
-    """Length and positional filter for sets of ``n`` and ``m`` shingles that share those at ``i`` and ``j``.
+    """Length and positional filter for sets of ``n`` and ``m`` shingles that share the run at ``i`` and ``j``.
 
     Every shingle sets one of 64 bits. Bits that only one set has (``p``, ``q``) are shingles that the other lacks.
     """
     n, m, p, q = map(F.col, "nmpq")
     alone = [bits_alone(a, b) for a, b in ((p, q), (q, p))]
     lengths = F.least(n, m) >= threshold * F.greatest(n, m) - F.lit(1e-9)
-    most = F.least(n - F.col("i"), m - F.col("j"), n - alone[0], m - alone[1])
+    i, j = F.col("i"), F.col("j")
+    most = F.least(F.least(i, j) + F.least(n - i, m - j), n - alone[0], m - alone[1])
     return lengths & (most >= needed_overlap(n + m, threshold))
 
 
 def candidate_pairs(members: DataFrame, threshold: float, settled: Column | None = None) -> DataFrame:
-    """Pairs (small, large) of sets that pass the prefix, positional and length filters.
+    """Pairs (small, large) of sets that share a run and pass the positional and length filters.
 
-    ``small`` has the smaller size, or on a tie the smaller identity. An overlap good enough for the
-    larger set covers so much of the smaller one that fewer of its first shingles need a look.
-    Pairs of two ``settled`` sets are left out.
+    ``small`` has the smaller identity. Pairs of two ``settled`` sets are left out.
     """
-    def side(name: str, size: str, bits: str, place: str, done: str) -> list[Column]:
-        columns = {name: F.col("set_id"), size: F.col("size"), bits: F.col("bits"), place: F.col("i")}
-        columns[done] = F.lit(False) if settled is None else settled
-        return [F.col("shingle"), *(column.alias(new) for new, column in columns.items())]
-
-    first = F.greatest(F.lit(1), F.col("size") - needed_overlap(2 * F.col("size"), threshold) + 1)
-    small = members.where(F.col("i") < first).select(side("small", "n", "p", "i", "a"))
-    large = members.select(side("large", "m", "q", "j", "b"))
-    n, m = F.col("n"), F.col("m")
-    passed = (
-        ((n < m) | (n == m) & (F.col("small") < F.col("large")))
-        & ~(F.col("a") & F.col("b"))
-        & room_for_overlap(threshold)
-    )
-    return small.join(large, "shingle").where(passed).select("small", "large").distinct()
+    done = F.lit(False) if settled is None else settled
+    sides = members.select("run", "set_id", "size", "bits", "i", done.alias("done"))
+    small, large = sides.toDF("run", "small", "n", "p", "i", "a"), sides.toDF("run", "large", "m", "q", "j", "b")
+    passed = (F.col("small") < F.col("large")) & ~(F.col("a") & F.col("b")) & room_for_overlap(threshold)
+    return small.join(large, "run").where(passed).select("small", "large").distinct()
 
 
 def pairs_with_earliest(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -296,13 +323,14 @@ def pairs_with_earliest(crowded: DataFrame, sets: DataFrame, threshold: float) -
     In a crowd of variants most resemble the earliest, and are settled without a comparison among themselves.
     """
     dated = crowded.drop("crowd").join(sets.select("set_id", "at"), "set_id")
-    earliest = dated.groupBy("shingle").agg(F.min(F.struct("at", "set_id", "size", "bits", "i")).alias("first"))
-    names = ["shingle", "set_id", "size", "bits", "i"]
-    earliest = earliest.select("shingle", *(f"first.{name}" for name in names[1:])).toDF("shingle", "small", "n", "p", "i")
+    earliest = dated.groupBy("run").agg(F.min(F.struct("at", "set_id", "size", "bits", "i")).alias("first"))
+    names = ["run", "set_id", "size", "bits", "i"]
+    earliest = earliest.select("run", *(f"first.{name}" for name in names[1:])).toDF("run", "small", "n", "p", "i")
     earliest = stored(earliest, "earliest_lines")
-    others = crowded.select(names).toDF("shingle", "large", "m", "q", "j")
-    pairs = others.join(earliest, "shingle")
-    return pairs.where((F.col("small") != F.col("large")) & room_for_overlap(threshold)).select("small", "large").distinct()
+    others = crowded.select(names).toDF("run", "large", "m", "q", "j")
+    pairs = others.join(earliest, "run")
+    pairs = pairs.where((F.col("small") != F.col("large")) & room_for_overlap(threshold))
+    return pairs.select(F.least("small", "large").alias("small"), F.greatest("small", "large").alias("large")).distinct()
 
 
 def whole_sets(pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
@@ -376,14 +404,9 @@ def repeated_lines(
     lines = stored(texts.mapInArrow(line_rows(shingle_words, levels, threshold), schema), "lines")
     # A null id comes after all others.
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "line", "text_hash")
-    sets = stored(
-        lines.groupBy("set_id", "size").agg(
-            F.count("*").alias("copies"), F.min(place).alias("at"), *(F.first(c).alias(c) for c in ("summary", "prefix"))
-        ),
-        "line_classes",
-    )
+    sets = line_classes(lines, place)
     lines = slimmer(lines, ["id", "text_hash", "line", "set_id"], "line_places")
-    members = shared_shingles(sets)
+    members = shared_runs(sets)
     sets = slimmer(sets, ["set_id", "copies", "at", "size", "summary"], "set_places")
     crowded = members.where("crowd")
     pairs = candidate_pairs(members.where("not crowd"), threshold).union(pairs_with_earliest(crowded, sets, threshold))

@@ -77,6 +77,22 @@ def test_long_lines_of_common_words_are_ruled_out_early(spark, monkeypatch):
     assert sum(compared) < 20
 
 
+def test_lines_that_share_single_common_words_are_not_paired(spark, monkeypatch):
+    joined, candidate_pairs = [], lines.candidate_pairs
+
+    def counted(members, *rest):
+        groups = members.groupBy("run").count()
+        joined.append(groups.agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0)
+        return candidate_pairs(members, *rest)
+
+    monkeypatch.setattr(lines, "candidate_pairs", counted)
+    rng, words = random.Random(7), [f"w{i}" for i in range(300)]
+    docs = [(i, " ".join(rng.sample(words, 10))) for i in range(3000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_repeated_lines(table).collect()) == docs
+    assert sum(joined) < 100_000
+
+
 def test_null_and_repeated_ids(spark):
     line = "one two three four five six"
     rows = [(7, line), (7, line), (None, line), (9, f"{line}\nother"), (9, None)]
