@@ -19,10 +19,11 @@ nor repeats a batch:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.functions.clock import wall_seconds
 from tarmac.functions.weather import MATCH_FIELDS
 from tarmac.plans.enrichment import FLIGHT_ID_COLUMNS, match_weather, typed_reports, with_departure
 from tarmac.plans.features import FEATURE_COLUMNS, feature_rows
@@ -33,6 +34,11 @@ from tarmac.sources import tables
 # Folders by month of the weather enrichment, and the month of flights without a departure time.
 MONTH = "_month"
 NO_MONTH = "none"
+# What the weather enrichment keeps of a flight, and the mark of a departure that is matched once more.
+EVENT_COLUMNS = [*FLIGHT_ID_COLUMNS, "period"]
+AGAIN = "again"
+# Width of the cells of time in which late reports look for earlier flights.
+CELL_SECONDS = 3600
 # Files that one batch takes together. Every batch has a cost of its own, so their number follows the data, not the files.
 BATCH_BYTES = 1 << 30
 
@@ -153,54 +159,77 @@ def affected_months(flown: DataFrame, before: DataFrame, after: DataFrame) -> li
     return [row[0] for row in found.collect()]
 
 
+def _cell(time: str) -> Column:
+    return F.floor(wall_seconds(time) / CELL_SECONDS).alias("cell")
+
+
+def changed_departures(flown: DataFrame, reports: DataFrame) -> DataFrame:
+    """Distinct (Origin, period) of ``flown`` whose nearest report may be one of the ``fresh`` reports.
+
+    No other report lies between such a departure and the fresh one. The fresh one is therefore in the same cell of
+    time or in the next cell with reports on either side. The windows hold one row for each cell, not each report.
+    """
+    flown = flown.where("period is not null").select("Origin", "period").distinct()
+    known = reports.select("station", _cell("periodw"), "fresh", F.lit(False).alias("flown"))
+    wanted = flown.select(F.col("Origin").alias("station"), _cell("period"), F.lit(None).cast("boolean").alias("fresh"), F.lit(True).alias("flown"))
+    cells = known.union(wanted).groupBy("station", "cell").agg(F.max("fresh").alias("fresh"), F.max("flown").alias("flown"))
+    fresh = [F.col("fresh")]
+    for order in (F.asc("cell"), F.desc("cell")):
+        earlier = Window.partitionBy("station").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        fresh.append(F.last("fresh", ignorenulls=True).over(earlier))
+    near = cells.select("station", "cell", "flown", F.array_max(F.array(*fresh)).alias("near")).where("flown and near")
+    same = (F.col("Origin") == F.col("station")) & (_cell("period") == F.col("cell"))
+    return flown.join(near, same, "left_semi")
+
+
 def stream_weather_enrichment(spark: SparkSession, flight_landing: str, weather_landing: str,
                               work_dir: str, once: bool = True):
     """Keep every flight matched to its nearest origin report as both streams land.
 
     Both streams are read as one, so batches apply one at a time. Flights and reports are logged by
-    month of departure or report, and the results are kept by month too. A small index holds the
-    first and last report of each station and month. With it a month can be matched without reading
-    any other, for the nearest report outside a month is the end of another month.
-
-    A batch recomputes the months of its flights and reports, and those whose nearest reports moved
-    with the ends of other months. A report that lands late therefore finds the flights it changes.
-    A repeated batch replaces its own log folders, its index and the same months with the same rows.
+    month of departure or report. A small index holds the first and last report of each station and
+    month. With it a month can be matched without reading any other, for the nearest report outside a
+    month is the end of another month.
+
+    A batch matches its own flights, and once more those departures of earlier batches that its reports
+    may be nearest to. These matches are kept beside the earlier ones, and :func:`read_enrichment` takes
+    the latest. A report that lands late therefore finds the flights it changes, and no others are
+    written again. A repeated batch replaces its own folders with the same rows.
     """
     flights_log, reports_log = f"{work_dir}/flights_log", f"{work_dir}/reports_log"
-    flight_type, report_type = tables.FLIGHT_SCHEMA, tables.WEATHER_SCHEMA
-    event_columns = [*FLIGHT_ID_COLUMNS, "period"]
-    event_type = with_departure(spark.createDataFrame([], flight_type)).select(*event_columns).schema
-    typed = typed_reports(spark.createDataFrame([], report_type)).select("station", "periodw", F.struct(*MATCH_FIELDS).alias("weather"))
-    ends_type = _month_ends(_by_month(typed, "periodw")).schema
-    flights = flight_stream(spark, flight_landing).select(
-        F.struct(*flight_type.names).alias("flight"), F.lit(None).cast(report_type).alias("report"))
-    reports = weather_stream(spark, weather_landing).select(
-        F.lit(None).cast(flight_type).alias("flight"), F.struct(*report_type.names).alias("report"))
+    events = with_departure(flight_stream(spark, flight_landing)).select(*EVENT_COLUMNS)
+    typed = typed_reports(weather_stream(spark, weather_landing)).where("station is not null and periodw is not null")
+    typed = typed.select("station", "periodw", F.struct(*MATCH_FIELDS).alias("weather"))
+    flight_type, report_type = events.schema, typed.schema
+    ends_type = _month_ends(_by_month(spark.createDataFrame([], report_type), "periodw")).schema
+    # Only the columns in use are read from the landed files.
+    flights = events.select(F.struct("*").alias("flight"), F.lit(None).cast(report_type).alias("report"))
+    reports = typed.select(F.lit(None).cast(flight_type).alias("flight"), F.struct("*").alias("report"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_flights = with_departure(batch.where("flight is not null").select("flight.*")).select(*event_columns)
-        new_reports = typed_reports(batch.where("report.station is not null").select("report.*"))
-        new_reports = new_reports.where("periodw is not null").select("station", "periodw", F.struct(*MATCH_FIELDS).alias("weather"))
-        for rows, time, path in ((new_flights, "period", flights_log), (new_reports, "periodw", reports_log)):
+        for side, time, path in (("flight", "period", flights_log), ("report", "periodw", reports_log)):
+            rows = batch.where(F.col(side).isNotNull()).select(f"{side}.*")
             _replace_months(_by_month(rows, time).withColumn(BATCH_COLUMN, F.lit(batch_id)), path, BATCH_COLUMN)
 
-        logged_flights = _read_log(spark, flights_log, event_type).where(F.col(BATCH_COLUMN) <= batch_id)
-        logged_reports = _read_log(spark, reports_log, typed.schema).where(F.col(BATCH_COLUMN) <= batch_id)
-        fresh = logged_reports.where(F.col(BATCH_COLUMN) == batch_id)
+        is_fresh = F.col(BATCH_COLUMN) == batch_id
+        logged_flights = _read_log(spark, flights_log, flight_type).where(F.col(BATCH_COLUMN) <= batch_id)
+        logged_reports = _read_log(spark, reports_log, report_type).where(F.col(BATCH_COLUMN) <= batch_id)
+        fresh = logged_reports.where(is_fresh)
         before = _read_or_empty(spark, f"{work_dir}/month_ends/{batch_id - 1}", ends_type)
         index = f"{work_dir}/month_ends/{batch_id}"
         _month_ends(_ends_as_reports(before).unionByName(fresh.drop(BATCH_COLUMN))).write.mode("overwrite").parquet(index)
         after = spark.read.schema(ends_type).parquet(index)
 
-        touched = logged_flights.where(F.col(BATCH_COLUMN) == batch_id).select(MONTH).union(fresh.select(MONTH)).distinct()
+        touched = logged_flights.where(is_fresh).select(MONTH).union(fresh.select(MONTH)).distinct()
         months = {row[0] for row in touched.collect()} | set(affected_months(logged_flights, before, after))
-        if not months:
-            return
         chosen = F.col(MONTH).isin(sorted(months))
-        known = logged_reports.where(chosen).drop(BATCH_COLUMN).unionByName(_ends_as_reports(after))
-        matched = match_weather(
-            logged_flights.where(chosen).select(*event_columns), known.select("station", "periodw", "weather.*"), "left")
-        _replace_months(_by_month(matched, "period"), f"{work_dir}/result")
+        known = logged_reports.where(chosen).withColumn("fresh", is_fresh).drop(BATCH_COLUMN)
+        known = known.unionByName(_ends_as_reports(after).withColumn("fresh", F.lit(False)))
+        changed = changed_departures(logged_flights.where(chosen & ~is_fresh), known)
+        new = logged_flights.where(is_fresh).select(*EVENT_COLUMNS, F.lit(False).alias(AGAIN))
+        wanted = new.unionByName(changed.withColumn(AGAIN, F.lit(True)), allowMissingColumns=True)
+        matched = match_weather(wanted, known.select("station", "periodw", "weather.*"), "left")
+        matched.write.mode("overwrite").parquet(f"{work_dir}/result/{BATCH_COLUMN}={batch_id}")
 
     writer = flights.unionByName(reports).writeStream.foreachBatch(apply)
     return _start(writer, f"{work_dir}/checkpoint", once)
@@ -241,4 +270,9 @@ def read_flight_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def read_enrichment(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/result").drop(MONTH)
+    """Every flight with the latest match of its departure."""
+    rows, found = spark.read.parquet(f"{work_dir}/result"), ["periodw", "time_diff", *MATCH_FIELDS]
+    latest = rows.where(AGAIN).groupBy("Origin", "period").agg(F.max(F.struct(BATCH_COLUMN, *found)).alias("latest"))
+    joined = rows.where(~F.col(AGAIN)).join(latest, ["Origin", "period"], "left")
+    newer = F.col("latest")[BATCH_COLUMN] > F.col(BATCH_COLUMN)
+    return joined.select(*EVENT_COLUMNS, *(F.when(newer, F.col("latest")[c]).otherwise(F.col(c)).alias(c) for c in found))
