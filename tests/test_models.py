@@ -217,6 +217,16 @@ def test_inbound_legs(spark, small_root):
     assert sorted(got) == sorted(expected)
 
 
+def test_scoring_of_values_at_thresholds():
+    # One split at each threshold; a row at the threshold stays in the first child.
+    for threshold in (-3e38, -2.5, -0.0, 0.0, 7.25):
+        feature, child = np.array([1, 0, 0], np.int32), np.array([1, 1, 2], np.int32)
+        tree = feature, np.array([threshold, np.inf, np.inf], np.float32), child, np.array([0, 1, 2], np.float32)
+        values = np.array([-3e38, -2.6, -2.5, -1, -0.0, 0.0, 1e-30, 7.25, 7.5, 3e38], np.float32)
+        x = np.stack([values[::-1], values], axis=1)
+        assert predict([tree], x).tolist() == np.where(values > np.float32(threshold), 2, 1).tolist()
+
+
 def test_chance_of_a_late_departure(spark, root):
     rows = forest.model_rows(tables.flights(spark, root))
     scored, _ = forest.delay_chance(rows)
