@@ -217,6 +217,11 @@ def test_inbound_legs(spark, small_root):
     assert sorted(got) == sorted(expected)
 
 
+def test_inbound_legs_take_one_shuffle(spark, small_root):
+    plan = forest.with_inbound(tables.flights(spark, small_root))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_scoring_of_values_at_thresholds():
     # One split at each threshold; a row at the threshold stays in the first child.
     for threshold in (-3e38, -2.5, -0.0, 0.0, 7.25):
